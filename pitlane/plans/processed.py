@@ -16,7 +16,8 @@ from pitlane.operators.drops import processed_from_raw
 from pitlane.plans import marts
 from pitlane.sources.readers import read_archive
 
-DEFAULT_SOURCE = "archive"
+# Source label stamped into data_source when the caller gives none (the upstream feed).
+DEFAULT_SOURCE = "Ergast API"
 
 
 def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -26,6 +26,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,16 @@ def read_table(spark: SparkSession, path: str, keep_partition_column: bool = Fal
     return df
 
 
+def read_table_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A stored table, or no rows shaped like ``like`` while it holds no data file yet."""
+    if table_exists(spark, path):
+        try:
+            return read_table(spark, path)
+        except AnalysisException:
+            pass
+    return like.limit(0)
+
+
 def write_overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a whole table, schema included; partitions missing from ``df`` go away."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -187,7 +198,13 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
     _validate_keys(staged, keys, null_safe_keys)
     rows = staged.count()
 
-    if not table_exists(spark, path):
+    target = None
+    if table_exists(spark, path):
+        try:
+            target = spark.read.parquet(path)
+        except AnalysisException:
+            target = None  # written but still without any data file
+    if target is None:
         writer = staged.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -195,9 +212,12 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
         parts = staged.select(partition_by).distinct().count() if partition_by else 1
         return MergeReport(path, True, rows, parts)
 
-    target = spark.read.parquet(path)
-    check_same_schema(staged, target)
-    staged = staged.select(*target.columns)
+    check_same_schema(staged, target, partition_by)
+    # Partition values are re-typed by discovery on read; align the batch to them.
+    staged = staged.select(*[
+        F.col(c).cast(target.schema[c].dataType).alias(c) if c == partition_by else F.col(c)
+        for c in target.columns
+    ])
     if partition_by:
         # Partition values are bounded by the storage layout, never by the data size.
         touched = [r[0] for r in staged.select(partition_by).distinct().collect()]
