@@ -91,7 +91,6 @@ class IngestReport:
     drops: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
     rejected: list[str] = field(default_factory=list)
-    null_key_rows: int = 0
     merge: MergeReport | None = None
 
 
@@ -107,7 +106,8 @@ def ingest_drops(spark: SparkSession, feed_name: str, raw_root: str, store: Stor
     Per drop, NULL-key rows and every row of a drop holding conflicting keys
     are written to quarantine; the rest replace stored rows of their keys.
     Several drops are applied as one merge whose result equals applying them
-    one at a time in date order.
+    one at a time in date order.  Drops in the ledger are skipped unless
+    ``force`` is set.
     """
     spec = feed(feed_name)
     job = f"ingest_{spec.name}"
@@ -121,15 +121,30 @@ def ingest_drops(spark: SparkSession, feed_name: str, raw_root: str, store: Stor
     if raw is None:
         record_drops(spark, store.ledger, job, [(d, "missing") for d in pending])
         return report
+    return apply_drops(spark, feed_name, raw, store, data_source, pending, job=job,
+                       register=register, report=report)
 
+
+def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Store,
+                data_source: str, file_dates: Sequence[str], job: str | None = None,
+                register: bool = True, report: IngestReport | None = None) -> IngestReport:
+    """Apply the raw rows of the given drops (feed columns plus ``file_date``).
+
+    The caller has already excluded drops recorded in the ledger; the drops
+    are recorded once every write has succeeded.
+    """
+    spec = feed(feed_name)
+    job = job or f"ingest_{spec.name}"
+    pending = sorted(set(file_dates))
+    report = report or IngestReport(spec.name, drops=pending)
+    raw = raw.where(F.col("file_date").isin(pending))
+    rejected: list[str] = []
+    part = _partition_column(spec)
     staging = store.staging(job)
     try:
-        # NULL keys: set aside, counted per drop.
+        # NULL keys: set aside per drop.
         nulls = null_key_rows(raw, spec).withColumn("reason", F.lit(REASON_NULL_KEY))
         _write_quarantine(nulls, store.quarantine(spec.name))
-        report.null_key_rows = spark.read.parquet(store.quarantine(spec.name)).where(
-            F.col("file_date").isin(pending) & (F.col("reason") == REASON_NULL_KEY)
-        ).count() if table_exists(spark, store.quarantine(spec.name)) else 0
 
         # Stage the keyed rows once as Parquet; every later step reads that.
         drop_rows(raw, spec).write.mode("overwrite").parquet(f"{staging}/rows")
@@ -154,7 +169,6 @@ def ingest_drops(spark: SparkSession, feed_name: str, raw_root: str, store: Stor
 
         batch = to_processed(latest_per_key(rows, spec).select("r.*", "file_date"), spec,
                              data_source)
-        part = _partition_column(spec)
         if part:
             batch = with_race_bucket(batch, store.race_bucket_width)
         report.merge = merge_into(spark, batch, store.processed(spec.name),
@@ -170,6 +184,17 @@ def ingest_drops(spark: SparkSession, feed_name: str, raw_root: str, store: Stor
     return report
 
 
+def quarantined_rows(spark: SparkSession, store: Store, name: str) -> DataFrame | None:
+    """Rows set aside for a feed, with ``file_date`` and ``reason``."""
+    path = store.quarantine(name)
+    if not table_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _write_quarantine(df: DataFrame, path: str) -> None:
     """Replace the quarantine partitions of the drops in ``df`` (re-runs stay idempotent)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

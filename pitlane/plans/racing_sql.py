@@ -109,7 +109,7 @@ FROM p_pit_stops GROUP BY race_id, driver_id
 
 PIT_CREW_PERFORMANCE_SQL = WITH_PROCESSED + """,
 team AS (
-  SELECT race_id, driver_id, arg_min(constructor_id, result_id) AS constructor_id
+  SELECT race_id, driver_id, arg_min_null(constructor_id, result_id) AS constructor_id
   FROM p_results WHERE driver_id IS NOT NULL GROUP BY race_id, driver_id
 )
 SELECT r.race_year, t.constructor_id, count(*) AS stops,
@@ -143,9 +143,9 @@ FROM parsed
 """
 
 QUALIFYING_VS_GRID_SQL = WITH_PROCESSED + """,
-q AS (SELECT race_id, driver_id, arg_min(position, qualify_id) AS qualifying_position
+q AS (SELECT race_id, driver_id, arg_min_null(position, qualify_id) AS qualifying_position
       FROM p_qualifying WHERE driver_id IS NOT NULL GROUP BY race_id, driver_id),
-r AS (SELECT race_id, driver_id, arg_min(grid, result_id) AS grid
+r AS (SELECT race_id, driver_id, arg_min_null(grid, result_id) AS grid
       FROM p_results WHERE driver_id IS NOT NULL GROUP BY race_id, driver_id)
 SELECT q.race_id, q.driver_id, qualifying_position, grid,
        CASE WHEN grid <> 0 THEN grid - qualifying_position END AS grid_delta,
@@ -164,9 +164,9 @@ GROUP BY p.driver_id
 """
 
 RACE_REPORT_SQL = WITH_PROCESSED + """,
-winner AS (SELECT race_id, arg_min(driver_id, result_id) AS d FROM p_results
+winner AS (SELECT race_id, arg_min_null(driver_id, result_id) AS d FROM p_results
            WHERE position = 1 GROUP BY race_id),
-pole AS (SELECT race_id, arg_min(driver_id, qualify_id) AS d FROM p_qualifying
+pole AS (SELECT race_id, arg_min_null(driver_id, qualify_id) AS d FROM p_qualifying
          WHERE position = 1 GROUP BY race_id),
 best AS (SELECT race_id, min(milliseconds) AS ms FROM p_lap_times GROUP BY race_id),
 fl AS (SELECT l.race_id, min(l.driver_id) AS d FROM p_lap_times l
@@ -189,9 +189,9 @@ LEFT JOIN led ON r.race_id = led.race_id AND led.driver_id = w.d
 """
 
 WINNING_MARGIN_SQL = WITH_PROCESSED + """,
-w AS (SELECT race_id, arg_min(driver_id, result_id) AS d, arg_min(milliseconds, result_id) AS ms
+w AS (SELECT race_id, arg_min_null(driver_id, result_id) AS d, arg_min_null(milliseconds, result_id) AS ms
       FROM p_results WHERE position = 1 GROUP BY race_id),
-s AS (SELECT race_id, arg_min(driver_id, result_id) AS d, arg_min(milliseconds, result_id) AS ms
+s AS (SELECT race_id, arg_min_null(driver_id, result_id) AS d, arg_min_null(milliseconds, result_id) AS ms
       FROM p_results WHERE position = 2 GROUP BY race_id)
 SELECT r.race_id, r.race_year, w.d AS winner_driver_id, s.d AS second_driver_id,
        CAST(s.ms AS BIGINT) - CAST(w.ms AS BIGINT) AS margin_ms
