@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.feeds import FEEDS, feed
 from pitlane.operators.drops import net_feed_rows
-from pitlane.plans import marts, quality, racing
+from pitlane.plans import graphs, marts, models, quality, racing
 from pitlane.plans.processed import processed, raw
 from pitlane.plans.processed import race_results as _race_results
+from pitlane.session import work_dir
 
 
 def _p(spark, tables_dir, *names):
@@ -229,3 +230,40 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
         *_p(spark, tables_dir, "results", "races", "circuits", "drivers", "constructors")
     )
 
+
+
+# ----------------------------------------------------------------------- graphs
+
+
+def driver_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.driver_pagerank(processed(spark, tables_dir, "results"), work_dir(spark))
+
+
+def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.teammate_components(*_p(spark, tables_dir, "results", "races"), work_dir(spark))
+
+
+def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.teammate_head_to_head(*_p(spark, tables_dir, "results", "races"))
+
+
+def driver_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.driver_elo_ratings(*_p(spark, tables_dir, "results", "races"), work_dir(spark))
+
+
+# ----------------------------------------------------------------------- models
+
+
+def podium_finish_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.podium_finish_model(*_p(spark, tables_dir, "results", "races", "qualifying"),
+                                      work_dir=work_dir(spark))
+
+
+def driver_pace_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.driver_pace_clusters(*_p(spark, tables_dir, "lap_times", "pit_stops"),
+                                       work_dir=work_dir(spark))
+
+
+def championship_clinch_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return racing.championship_clinch_round(_race_results(spark, tables_dir),
+                                            processed(spark, tables_dir, "races"))

@@ -545,3 +545,59 @@ def standings_by_round(race_results_df: DataFrame, races: DataFrame) -> DataFram
 def constructor_standings_by_round(race_results_df: DataFrame, races: DataFrame) -> DataFrame:
     """Cumulative season points and wins of each team after every round raced."""
     return _standings_by_round(race_results_df, races, "team")
+
+
+_CLINCH_SCHEMA = (
+    "race_year INT, champion STRING, clinch_round INT, final_round INT, rounds_left INT, "
+    "champion_points DOUBLE, runner_up_points DOUBLE"
+)
+
+
+def _clinch_in_season(pdf):
+    """First round after which no rival could still reach the eventual champion."""
+    import pandas as pd
+
+    year = int(pdf["race_year"].iloc[0])
+    rounds = sorted(pdf["round"].unique())
+    round_max = pdf.groupby("round")["round_max"].first().reindex(rounds).fillna(0.0)
+    remaining = round_max[::-1].cumsum()[::-1].shift(-1, fill_value=0.0)
+    pts = pdf.pivot_table(index="round", columns="driver_name", values="pts", aggfunc="sum",
+                          fill_value=0.0, dropna=False).reindex(rounds).fillna(0.0).cumsum()
+    final = pts.iloc[-1].sort_values(ascending=False)
+    out = {"race_year": year, "champion": None, "clinch_round": None,
+           "final_round": int(rounds[-1]), "rounds_left": None,
+           "champion_points": float(final.iloc[0]),
+           "runner_up_points": float(final.iloc[1]) if len(final) > 1 else 0.0}
+    if len(final) > 1 and final.iloc[0] == final.iloc[1]:
+        return pd.DataFrame([out])
+    champ = final.index[0]
+    out["champion"] = champ
+    for i, r in enumerate(rounds):
+        row = pts.loc[r]
+        rival = row.drop(champ).max() if len(row) > 1 else 0.0
+        if row[champ] > max(rival, 0.0) + remaining.loc[r]:
+            out["clinch_round"] = int(r)
+            out["rounds_left"] = len(rounds) - i - 1
+            break
+    return pd.DataFrame([out])
+
+
+def championship_clinch_round(race_results_df: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season, the round after which the drivers' champion could no longer be caught.
+
+    A rival's ceiling is their points plus the most points still on offer:
+    for every later round, the sum over its races of the most points any
+    result scored there.  Per season the work runs on a table of one row per
+    driver name and round (``applyInPandas`` by season), never on raw rows.
+    Seasons ending in a tie for the lead report no champion.
+    """
+    rr = race_results_df.join(races.select("race_id", "round"), "race_id").where(
+        F.col("race_year").isNotNull() & F.col("round").isNotNull()
+    )
+    per_round = rr.groupBy("race_year", "round", "driver_name").agg(
+        F.coalesce(F.sum("points"), F.lit(0.0)).cast("double").alias("pts"))
+    race_max = rr.groupBy("race_year", "round", "race_id").agg(
+        F.coalesce(F.max("points"), F.lit(0.0)).cast("double").alias("m"))
+    round_max = race_max.groupBy("race_year", "round").agg(F.sum("m").alias("round_max"))
+    table = per_round.join(round_max, ["race_year", "round"])
+    return table.groupBy("race_year").applyInPandas(_clinch_in_season, _CLINCH_SCHEMA)

@@ -21,3 +21,17 @@ def configure(spark: SparkSession) -> SparkSession:
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
     return spark
+
+
+def work_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables: the session's ``spark.checkpoint.dir``.
+
+    Iterative jobs write their per-iteration state there to cut lineage; on
+    a cluster it must be storage every executor can reach.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+    return path.rstrip("/")

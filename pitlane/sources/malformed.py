@@ -1,0 +1,118 @@
+"""Report the lines of raw feed text that the permissive readers bend or drop.
+
+The readers never fail on dirty input: a short CSV row is padded with NULLs,
+a long one is cut, an unparsable field (or a quoted JSON number in a numeric
+field) becomes NULL and a broken JSON line becomes a row of NULLs.  This
+module reads the same files as plain lines and names what happened to
+each one that did not parse cleanly, so the arrival check can show them.
+Everything is column expressions over ``spark.read.text``; no line leaves
+its task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from pitlane.feeds import FeedSpec
+
+PROBLEM_BROKEN_JSON = "broken_json"
+PROBLEM_FIELD_COUNT = "wrong_field_count"
+PROBLEM_UNPARSABLE = "unparsable_value"
+PROBLEM_HEADER = "unexpected_header"
+PROBLEM_UNKNOWN_FIELD = "unknown_field"
+
+# Text a CSV feed uses for a missing value; it reads as NULL without being an error.
+NULL_MARKER = "\\N"
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(paths)).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name")
+    ).where(F.trim("line") != "")
+
+
+def _first(problems: list[tuple[Column, str]]) -> Column:
+    out = None
+    for cond, name in problems:
+        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+    return out
+
+
+def json_bad_lines(spark: SparkSession, spec: FeedSpec, paths: Sequence[str]) -> DataFrame:
+    """Bad lines of a JSON-lines feed: broken JSON, or a value its field type cannot hold."""
+    lines = _lines(spark, paths)
+    typed = F.from_json("line", spec.schema)
+    as_text = F.from_json("line", StructType(
+        [StructField(f.name, StringType()) for f in spec.schema.fields]))
+    checked = lines.select("file_name", "line", typed.alias("t"), as_text.alias("s"),
+                           F.get_json_object("line", "$").alias("whole"))
+    unparsable = F.lit(False)
+    bad_fields = []
+    for f in spec.schema.fields:
+        if isinstance(f.dataType, (StringType, StructType)):
+            continue
+        miss = F.col(f"s.{f.name}").isNotNull() & F.col(f"t.{f.name}").isNull()
+        unparsable = unparsable | miss
+        bad_fields.append(F.when(miss, F.lit(f.name)))
+    known = F.array(*[F.lit(c) for c in spec.columns])
+    unknown = F.filter(F.json_object_keys("line"), lambda k: ~F.array_contains(known, k))
+    problem = _first([
+        (F.col("whole").isNull() | ~F.trim("line").startswith("{"), PROBLEM_BROKEN_JSON),
+        (unparsable, PROBLEM_UNPARSABLE),
+        (F.size(unknown) > 0, PROBLEM_UNKNOWN_FIELD),
+    ])
+    return checked.select(
+        F.lit(spec.name).alias("feed"), "file_name", "line", problem.alias("problem"),
+        F.filter(F.array(*bad_fields), lambda x: x.isNotNull()).alias("fields"),
+    ).where(F.col("problem").isNotNull())
+
+
+def _csv_field_count(line: Column) -> Column:
+    """Fields of a CSV line: commas outside double-quoted sections, plus one."""
+    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
+    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+
+
+def csv_bad_lines(spark: SparkSession, spec: FeedSpec, paths: Sequence[str]) -> DataFrame:
+    """Bad lines of a CSV feed: wrong field count, unparsable values, stray header rows."""
+    lines = _lines(spark, paths)
+    names = spec.columns
+    header = ",".join(names)
+    typed = F.from_csv("line", spec.ddl)
+    as_text = F.from_csv("line", ", ".join(f"`{c}` STRING" for c in names))
+    checked = lines.select("file_name", "line", typed.alias("t"), as_text.alias("s"))
+    unparsable = F.lit(False)
+    bad_fields = []
+    for f in spec.schema.fields:
+        if isinstance(f.dataType, StringType):
+            continue
+        raw = F.col(f"s.{f.name}")
+        miss = raw.isNotNull() & (F.trim(raw) != "") & (raw != NULL_MARKER) & \
+            F.col(f"t.{f.name}").isNull()
+        unparsable = unparsable | miss
+        bad_fields.append(F.when(miss, F.lit(f.name)))
+    is_header = F.lower(F.regexp_replace("line", r"\s", "")) == header.lower()
+    expects_header = spec.options.get("header", "false") == "true"
+    problem = _first([
+        (is_header & F.lit(not expects_header), PROBLEM_HEADER),
+        (is_header, None),
+        (_csv_field_count(F.col("line")) != len(names), PROBLEM_FIELD_COUNT),
+        (unparsable, PROBLEM_UNPARSABLE),
+    ])
+    return checked.select(
+        F.lit(spec.name).alias("feed"), "file_name", "line", problem.alias("problem"),
+        F.filter(F.array(*bad_fields), lambda x: x.isNotNull()).alias("fields"),
+    ).where(F.col("problem").isNotNull())
+
+
+def bad_lines(spark: SparkSession, spec: FeedSpec, paths: Sequence[str]) -> DataFrame:
+    """``feed, file_name, line, problem, fields`` for every line the reader bends."""
+    if spec.fmt == "csv":
+        return csv_bad_lines(spark, spec, paths)
+    if spec.options.get("multiLine") == "true":
+        raise ValueError("multi-line JSON documents have no lines to check one by one")
+    return json_bad_lines(spark, spec, paths)
