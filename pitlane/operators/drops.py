@@ -39,37 +39,38 @@ def null_key_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def drop_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Distinct, non-NULL-key rows of every drop as ``file_date, r`` (r = the feed row).
+    """Non-NULL-key rows of every drop: the feed columns plus ``file_date``.
 
     For results this also keeps one row per (race, driver) within each drop:
     the lowest ``resultId``, then the other feed columns ascending, NULLs last.
+    Exact repeats are kept; every later step reduces per key anyway.
     """
     cols = spec.columns
+    keyed = raw.where(_key_not_null(spec.key)).select(*cols, "file_date")
+    if not spec.dedupe_within_drop:
+        return keyed
     row = F.struct(*[F.col(c) for c in cols])
-    keyed = raw.where(_key_not_null(spec.key))
-    if spec.dedupe_within_drop:
-        order_cols = [spec.key[0]] + [c for c in cols if c != spec.key[0]]
-        pick = F.min(F.struct(nulls_last_order(order_cols).alias("o"), row.alias("r")))
-        return (
-            keyed.groupBy("file_date", *[F.col(c).alias(f"__g_{c}") for c in spec.dedupe_within_drop])
-            .agg(pick.alias("m"))
-            .select("file_date", F.col("m.r").alias("r"))
-        )
-    # Exact repeats need no separate pass: every later step reduces per key.
-    return keyed.select("file_date", row.alias("r"))
+    order_cols = [spec.key[0]] + [c for c in cols if c != spec.key[0]]
+    pick = F.min(F.struct(nulls_last_order(order_cols).alias("o"), row.alias("r")))
+    return (
+        keyed.groupBy("file_date", *[F.col(c).alias(f"__g_{c}") for c in spec.dedupe_within_drop])
+        .agg(pick.alias("m"))
+        .select(*[F.col(f"m.r.{c}").alias(c) for c in cols], "file_date")
+    )
 
 
 def drop_key_versions(rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Per (drop, key): one representative row and whether the key conflicts.
+    """Per (drop, key): one representative row ``r`` and whether the key conflicts.
 
     ``min`` and ``max`` of the whole row differ exactly when the drop holds
     two different rows for the key.  Used where the conflicting rows
     themselves are needed (quarantine and reports).
     """
-    keys = [F.col(f"r.{k}").alias(f"__k_{k}") for k in spec.key]
+    row = F.struct(*[F.col(c) for c in spec.columns])
+    keys = [F.col(k).alias(f"__k_{k}") for k in spec.key]
     return (
         rows.groupBy("file_date", *keys)
-        .agg(F.min("r").alias("r"), F.max("r").alias("r_max"))
+        .agg(F.min(row).alias("r"), F.max(row).alias("r_max"))
         .select(
             "file_date",
             *[f"__k_{k}" for k in spec.key],
@@ -81,7 +82,7 @@ def drop_key_versions(rows: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def _row_fingerprints(spec: FeedSpec) -> list[Column]:
     """Two independent hashes of the whole feed row (96 bits together)."""
-    cols = [F.col(f"r.{c}") for c in spec.columns]
+    cols = [F.col(c) for c in spec.columns]
     return [F.xxhash64(*cols), F.hash(*cols)]
 
 
@@ -93,8 +94,7 @@ def conflicting_drops(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     pass over the drop however skewed its keys are.
     """
     h1, h2 = _row_fingerprints(spec)
-    keys = [F.col(f"r.{k}") for k in spec.key]
-    per_key = rows.groupBy("file_date", *keys).agg(
+    per_key = rows.groupBy("file_date", *spec.key).agg(
         F.min(h1).alias("a1"), F.max(h1).alias("b1"), F.min(h2).alias("a2"), F.max(h2).alias("b2")
     )
     return (
@@ -114,21 +114,23 @@ def rejected_drop_dates(rows: DataFrame, spec: FeedSpec) -> list[str]:
 
 
 def latest_per_key(rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Net effect of applying accepted drops in date order: ``file_date`` and the row.
+    """Net effect of applying accepted drops in date order: the latest drop's row per key.
 
-    Within an accepted drop every row of a key is the same, so the greatest
-    (file_date, row) per key is the winner; one shuffle on the key.
+    Within an accepted drop every row of a key is the same, so each column
+    is taken on its own as ``max_by(column, file_date)``; one shuffle on the
+    key, and Spark drops the aggregates of columns a query never uses, so
+    the scan reads only those columns.
     """
-    keys = [F.col(f"r.{k}").alias(f"__k_{k}") for k in spec.key]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max(F.struct("file_date", "r")).alias("w"))
-        .select(F.col("w.file_date").alias("file_date"), F.col("w.r").alias("r"))
+    others = [c for c in spec.columns if c not in spec.key]
+    agg = rows.groupBy(*spec.key).agg(
+        *[F.max_by(c, "file_date").alias(c) for c in others],
+        F.max("file_date").alias("file_date"),
     )
+    return agg.select(*spec.columns, "file_date")
 
 
 def accepted_rows(raw: DataFrame, spec: FeedSpec, rejected: list[str] | None = None) -> DataFrame:
-    """Drop rows (``file_date, r``) that survive the per-drop checks.
+    """Drop rows (feed columns and ``file_date``) that survive the per-drop checks.
 
     ``rejected`` may be passed when the caller already knows it; otherwise it
     is computed (one small job).
@@ -143,8 +145,7 @@ def accepted_rows(raw: DataFrame, spec: FeedSpec, rejected: list[str] | None = N
 
 def net_feed_rows(raw: DataFrame, spec: FeedSpec, rejected: list[str] | None = None) -> DataFrame:
     """Winning raw feed rows (feed columns plus ``file_date``) after all drops of ``raw``."""
-    net = latest_per_key(accepted_rows(raw, spec, rejected), spec)
-    return net.select("r.*", "file_date")
+    return latest_per_key(accepted_rows(raw, spec, rejected), spec)
 
 
 def to_processed(net: DataFrame, spec: FeedSpec, data_source: str | None,
@@ -170,13 +171,9 @@ def conflicting_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Distinct rows sharing a non-NULL key with a different row of the same drop."""
     rows = drop_rows(raw, spec)
     versions = drop_key_versions(rows, spec)
-    bad = versions.where("conflict").select("file_date", *[f"__k_{k}" for k in spec.key])
-    keyed = rows.distinct().select(
-        "file_date", "r", *[F.col(f"r.{k}").alias(f"__k_{k}") for k in spec.key]
-    )
-    return keyed.join(bad, ["file_date", *[f"__k_{k}" for k in spec.key]], "left_semi").select(
-        "file_date", "r"
-    )
+    bad = versions.where("conflict").select(
+        "file_date", *[F.col(f"__k_{k}").alias(k) for k in spec.key])
+    return rows.distinct().join(bad, ["file_date", *spec.key], "left_semi")
 
 
 def set_aside_counts(raw: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -157,7 +157,7 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
                 "file_date", *[F.col(f"__k_{k}").alias(k) for k in spec.key],
                 F.lit(True).alias("__c"),
             )
-            flagged = bad.select("file_date", "r.*").join(
+            flagged = bad.join(
                 versions, ["file_date", *spec.key], "left"
             ).select(
                 *spec.columns, "file_date",
@@ -167,8 +167,7 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
             _write_quarantine(flagged, store.quarantine(spec.name))
             rows = rows.where(~F.col("file_date").isin(rejected))
 
-        batch = to_processed(latest_per_key(rows, spec).select("r.*", "file_date"), spec,
-                             data_source)
+        batch = to_processed(latest_per_key(rows, spec), spec, data_source)
         if part:
             batch = with_race_bucket(batch, store.race_bucket_width)
         report.merge = merge_into(spark, batch, store.processed(spec.name),
@@ -241,7 +240,7 @@ def full_load(spark: SparkSession, raw_root: str, store: Store, data_source: str
         rejected = rejected_drop_dates(rows, spec)
         if rejected:
             rows = rows.where(~F.col("file_date").isin(rejected))
-        net = latest_per_key(rows, spec).select("r.*", "file_date")
+        net = latest_per_key(rows, spec)
         table = to_processed(net, spec, data_source, keep_file_date=False)
         part = _partition_column(spec)
         if part:

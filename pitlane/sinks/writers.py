@@ -223,10 +223,7 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
         touched = [r[0] for r in staged.select(partition_by).distinct().collect()]
         if not touched:
             return MergeReport(path, False, 0, 0)
-        scope = F.col(partition_by).isin([v for v in touched if v is not None])
-        if any(v is None for v in touched):
-            scope = scope | F.col(partition_by).isNull()
-        target = target.where(scope)
+        target = scoped_target(target, partition_by, touched)
     else:
         touched = [None]
     if replace_scope:
@@ -244,6 +241,14 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
     return MergeReport(path, False, rows, len(touched))
 
 
+def scoped_target(target: DataFrame, partition_by: str, values: list) -> DataFrame:
+    """The target rows in the given partitions: a literal filter Spark prunes folders with."""
+    scope = F.col(partition_by).isin([v for v in values if v is not None])
+    if any(v is None for v in values):
+        scope = scope | F.col(partition_by).isNull()
+    return target.where(scope)
+
+
 def _validate_keys(batch: DataFrame, keys: list[str], null_safe: bool) -> None:
     if not null_safe:
         nulls = batch.where(" OR ".join(f"`{k}` IS NULL" for k in keys)).limit(1).count()
