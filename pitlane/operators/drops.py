@@ -132,15 +132,16 @@ def latest_per_key(rows: DataFrame, spec: FeedSpec) -> DataFrame:
 def accepted_rows(raw: DataFrame, spec: FeedSpec, rejected: list[str] | None = None) -> DataFrame:
     """Drop rows (feed columns and ``file_date``) that survive the per-drop checks.
 
-    ``rejected`` may be passed when the caller already knows it; otherwise it
-    is computed (one small job).
+    With ``rejected`` given (a list the caller collected) it becomes a literal
+    filter that reaches the scan.  Otherwise the check stays inside the same
+    plan as an anti join against the rejected drops, broadcast because that
+    table holds at most one row per drop (bounded by the calendar, not by the
+    data size).
     """
     rows = drop_rows(raw, spec)
-    if rejected is None:
-        rejected = rejected_drop_dates(rows, spec)
-    if rejected:
-        rows = rows.where(~F.col("file_date").isin(rejected))
-    return rows
+    if rejected is not None:
+        return rows.where(~F.col("file_date").isin(rejected)) if rejected else rows
+    return rows.join(F.broadcast(conflicting_drops(rows, spec)), "file_date", "left_anti")
 
 
 def net_feed_rows(raw: DataFrame, spec: FeedSpec, rejected: list[str] | None = None) -> DataFrame:

@@ -195,8 +195,7 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
     # read compact Parquet instead of recomputing the batch's lineage.
     batch.write.mode("overwrite").parquet(f"{txn_root}/batch")
     staged = spark.read.parquet(f"{txn_root}/batch")
-    _validate_keys(staged, keys, null_safe_keys)
-    rows = staged.count()
+    rows, touched = _validate_keys(staged, keys, null_safe_keys, partition_by)
 
     target = None
     if table_exists(spark, path):
@@ -209,8 +208,7 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        parts = staged.select(partition_by).distinct().count() if partition_by else 1
-        return MergeReport(path, True, rows, parts)
+        return MergeReport(path, True, rows, len(touched) if partition_by else 1)
 
     check_same_schema(staged, target, partition_by)
     # Partition values are re-typed by discovery on read; align the batch to them.
@@ -219,10 +217,12 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
         for c in target.columns
     ])
     if partition_by:
-        # Partition values are bounded by the storage layout, never by the data size.
-        touched = [r[0] for r in staged.select(partition_by).distinct().collect()]
         if not touched:
             return MergeReport(path, False, 0, 0)
+        # Re-typed like the stored partition column.
+        touched = [r[0] for r in spark.createDataFrame([(v,) for v in touched], "v STRING")
+                   .select(F.col("v").cast(target.schema[partition_by].dataType)).collect()] \
+            if any(v is not None for v in touched) else touched
         target = scoped_target(target, partition_by, touched)
     else:
         touched = [None]
@@ -249,11 +249,37 @@ def scoped_target(target: DataFrame, partition_by: str, values: list) -> DataFra
     return target.where(scope)
 
 
-def _validate_keys(batch: DataFrame, keys: list[str], null_safe: bool) -> None:
-    if not null_safe:
-        nulls = batch.where(" OR ".join(f"`{k}` IS NULL" for k in keys)).limit(1).count()
-        if nulls:
-            raise MergeRejected(f"batch holds NULL keys in {keys}")
-    dup = batch.groupBy(*keys).count().where("count > 1").limit(1).count()
-    if dup:
+def _validate_keys(batch: DataFrame, keys: list[str], null_safe: bool,
+                   partition_by: str | None) -> tuple[int, list]:
+    """One pass over the staged batch: row count, NULL and duplicate keys, partitions touched.
+
+    Raises ``MergeRejected`` before anything is written to the table.  The
+    partition list is bounded by the storage layout, never by the data size.
+    """
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    per_key = batch.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(null_key.cast("int")).alias("nk"),
+        *([F.collect_set(F.col(partition_by).cast("string")).alias("parts"),
+           F.max(F.col(partition_by).isNull().cast("int")).alias("null_part")]
+          if partition_by else []),
+    )
+    totals = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.max("nk"), F.lit(0)).alias("nulls"),
+        F.coalesce(F.max((F.col("n") > 1).cast("int")), F.lit(0)).alias("dups"),
+        *([F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts"),
+           F.coalesce(F.max("null_part"), F.lit(0)).alias("null_part")] if partition_by else []),
+    ).collect()[0]
+    if totals["nulls"] and not null_safe:
+        raise MergeRejected(f"batch holds NULL keys in {keys}")
+    if totals["dups"]:
         raise MergeRejected(f"batch holds duplicate keys on {keys}")
+    touched: list = []
+    if partition_by:
+        touched = sorted(totals["parts"] or [])
+        if totals["null_part"]:
+            touched.append(None)
+    return int(totals["rows"]), touched
