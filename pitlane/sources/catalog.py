@@ -79,3 +79,11 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return True
+
+
+def save_managed_table(df: DataFrame, name: str, partition_by: str | None = None) -> None:
+    """Create or replace a managed Parquet table (data under the database location)."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.saveAsTable(name)
