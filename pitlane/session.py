@@ -35,3 +35,15 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
     return path.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialize ``df`` once in the shared checkpoint folder and read it from there.
+
+    Used where one intermediate table feeds two branches of a plan, so its
+    whole lineage is not computed twice.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
