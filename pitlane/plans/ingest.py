@@ -137,18 +137,17 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
     job = job or f"ingest_{spec.name}"
     pending = sorted(set(file_dates))
     report = report or IngestReport(spec.name, drops=pending)
-    raw = raw.where(F.col("file_date").isin(pending))
     rejected: list[str] = []
     part = _partition_column(spec)
     staging = store.staging(job)
     try:
-        # NULL keys: set aside per drop.
+        # Parse the drops' text once into Parquet; every later step reads that.
+        raw.where(F.col("file_date").isin(pending)).write.mode("overwrite").parquet(
+            f"{staging}/raw")
+        raw = spark.read.parquet(f"{staging}/raw")
         nulls = null_key_rows(raw, spec).withColumn("reason", F.lit(REASON_NULL_KEY))
         _write_quarantine(nulls, store.quarantine(spec.name))
-
-        # Stage the keyed rows once as Parquet; every later step reads that.
-        drop_rows(raw, spec).write.mode("overwrite").parquet(f"{staging}/rows")
-        rows = spark.read.parquet(f"{staging}/rows")
+        rows = drop_rows(raw, spec)
         rejected = rejected_drop_dates(rows, spec)
         report.rejected = rejected
         if rejected:
@@ -390,53 +389,46 @@ def refresh_marts(spark: SparkSession, store: Store, seasons: Iterable[int | Non
     return [] if seasons is None else sorted(seasons, key=lambda s: (s is not None, s))
 
 
-def affected_seasons(spark: SparkSession, raw_root: str, store: Store,
-                     file_dates: Sequence[str]) -> set[int | None]:
-    """Seasons whose marts can change when these drops are applied.
+def seasons_of_races_in_drops(spark: SparkSession, raw_root: str, store: Store,
+                              file_dates: Sequence[str]) -> set[int | None]:
+    """Seasons the stored races of a drop's race ids belong to now (before applying it).
 
-    Seasons of the races, results, drivers, teams and circuits the drops
-    carry, looked up in the processed tables (before and after the drops)
-    and in the drops themselves.  A small set: one value per season.
+    A race moved to another season in the drop also changes its old season.
     """
-    seasons: set[int | None] = set()
+    drop = read_drops(spark, feed("races"), raw_root, file_dates)
+    if drop is None:
+        return set()
+    races = processed_table(spark, store, "races")
+    ids = drop.where(F.col("raceId").isNotNull()).select(F.col("raceId").alias("race_id"))
+    return {r[0] for r in races.join(ids.distinct(), "race_id", "left_semi")
+            .select("race_year").distinct().collect()}
+
+
+def applied_seasons(spark: SparkSession, store: Store, file_dates: Sequence[str]) -> set[int | None]:
+    """Seasons whose marts can change after applying these drops.
+
+    Rows a drop changed carry its ``file_date`` in the processed tables, so
+    the changed races, results, drivers, teams and circuits are found with
+    a filter that reaches the Parquet scans; their seasons come from the
+    stored races.  One job; the answer has one value per season.
+    """
+    dates = sorted(set(file_dates))
 
-    def ids(name, col):
-        df = read_drops(spark, feed(name), raw_root, file_dates)
-        return None if df is None else df.select(F.col(col).alias("id")).where("id IS NOT NULL")
+    def changed(name: str) -> DataFrame:
+        return processed_table(spark, store, name).where(F.col("file_date").isin(dates))
 
-    races_raw = read_drops(spark, feed("races"), raw_root, file_dates)
-    if races_raw is not None:
-        seasons |= {r[0] for r in races_raw.select("year").distinct().collect()}
-    if not table_exists(spark, store.processed("races")):
-        return seasons
     races = processed_table(spark, store, "races").select("race_id", "race_year", "circuit_id")
-    results = (processed_table(spark, store, "results").select("race_id", "driver_id",
-                                                               "constructor_id")
-               if table_exists(spark, store.processed("results")) else None)
-    touched_race_ids = []
-    for name, col in (("races", "raceId"), ("results", "raceId")):
-        df = ids(name, col)
-        if df is not None:
-            touched_race_ids.append(df)
-    frames = []
-    for df in touched_race_ids:
-        frames.append(races.join(df.withColumnRenamed("id", "race_id").distinct(), "race_id",
-                                 "left_semi").select("race_year"))
-    circuit_ids = ids("circuits", "circuitId")
-    if circuit_ids is not None:
-        frames.append(races.join(circuit_ids.withColumnRenamed("id", "circuit_id").distinct(),
-                                 "circuit_id", "left_semi").select("race_year"))
-    if results is not None:
-        for name, col, key in (("drivers", "driverId", "driver_id"),
-                               ("constructors", "constructorId", "constructor_id")):
-            df = ids(name, col)
-            if df is not None:
-                hit = results.join(df.withColumnRenamed("id", key).distinct(), key, "left_semi")
-                frames.append(races.join(hit.select("race_id").distinct(), "race_id",
-                                         "left_semi").select("race_year"))
-    for f in frames:
-        seasons |= {r[0] for r in f.distinct().collect()}
-    return seasons
+    results = processed_table(spark, store, "results").select(
+        "race_id", "driver_id", "constructor_id", "file_date")
+    race_ids = changed("races").select("race_id").unionByName(
+        results.where(F.col("file_date").isin(dates)).select("race_id"))
+    for name, key in (("drivers", "driver_id"), ("constructors", "constructor_id")):
+        ids = changed(name).select(key)
+        race_ids = race_ids.unionByName(results.join(ids, key, "left_semi").select("race_id"))
+    by_race = races.join(race_ids.distinct(), "race_id", "left_semi").select("race_year")
+    by_circuit = races.join(changed("circuits").select("circuit_id"), "circuit_id",
+                            "left_semi").select("race_year")
+    return {r[0] for r in by_race.unionByName(by_circuit).distinct().collect()}
 
 
 def replay_drops(spark: SparkSession, raw_root: str, store: Store, data_source: str,
@@ -456,10 +448,22 @@ def replay_drops(spark: SparkSession, raw_root: str, store: Store, data_source:
     size = drops_per_step or max(1, len(pending))
     steps = [pending[i:i + size] for i in range(0, len(pending), size)]
     for step in steps:
-        before = affected_seasons(spark, raw_root, store, step)
+        before = seasons_of_races_in_drops(spark, raw_root, store, step)
         for name in FEEDS:
-            ingest_drops(spark, name, raw_root, store, data_source, step)
-        after = affected_seasons(spark, raw_root, store, step)
-        refresh_marts(spark, store, before | after)
+            ingest_drops(spark, name, raw_root, store, data_source, step, register=False)
+        refresh_marts(spark, store, before | applied_seasons(spark, store, step), register=False)
         record_drops(spark, store.ledger, job, [(d, "applied") for d in step])
+    register_store(spark, store)
     return steps
+
+
+def register_store(spark: SparkSession, store: Store) -> None:
+    """Point the processed and presentation names at the store's tables."""
+    ensure_database(spark, PROCESSED_DATABASE, f"{store.root}/{PROCESSED_DATABASE}.db")
+    ensure_database(spark, PRESENTATION_DATABASE, f"{store.root}/{PRESENTATION_DATABASE}.db")
+    for name, spec in FEEDS.items():
+        register_table(spark, f"{PROCESSED_DATABASE}.{name}", store.processed(name),
+                       partitioned=spec.race_partitioned)
+    for name in MART_KEYS:
+        register_table(spark, f"{PRESENTATION_DATABASE}.{name}", store.presentation(name),
+                       partitioned=True)

@@ -227,7 +227,9 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
     else:
         touched = [None]
     if replace_scope:
-        merged = staged
+        # The batch is the complete new content of its partitions: swap them in.
+        _finish_staged(spark, f"{txn_root}/batch", path, partition_by)
+        return MergeReport(path, False, rows, len(touched))
     else:
         batch_keys = staged.select(*keys)
         kept = target.join(batch_keys, _key_condition(target, batch_keys, keys, null_safe_keys),
