@@ -53,9 +53,6 @@ class FeedSpec:
             out.append(col.alias(name))
         return out
 
-    def processed_names(self) -> list[str]:
-        return [name for name, _ in self.projection]
-
 
 CIRCUITS = FeedSpec(
     name="circuits",

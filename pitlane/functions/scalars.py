@@ -103,13 +103,6 @@ def nulls_last_order(cols: Iterable[str | Column], descending: Iterable[bool] |
     return F.struct(*fields)
 
 
-def null_safe_equal_all(left: list[Column], right: list[Column]) -> Column:
-    cond = F.lit(True)
-    for a, b in zip(left, right):
-        cond = cond & a.eqNullSafe(b)
-    return cond
-
-
 def partition_column_last(df, column: str):
     """The same columns with ``column`` moved to the end (positional inserts expect it there)."""
     return df.select(*[c for c in df.columns if c != column], column)

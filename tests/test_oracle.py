@@ -19,3 +19,12 @@ PAIRS = sorted(
 def test_job_matches_reference_sql(spark, data_dir, folder, name, sql):
     tables = f"{data_dir}/{folder}"
     assert_same(getattr(jobs, name)(spark, tables), tables, sql)
+
+
+def test_refreshed_standings_of_every_season(spark, data_dir):
+    from pitlane.plans import marts
+    from pitlane.plans.processed import race_results
+
+    tables = f"{data_dir}/sf0.001"
+    assert_same(marts.refreshed_standings(race_results(spark, tables)), tables,
+                marts_sql.REFRESH_ALL_SEASONS_SQL)
