@@ -41,9 +41,13 @@ def cut_lineage(df):
     """Materialize ``df`` once in the shared checkpoint folder and read it from there.
 
     Used where one intermediate table feeds two branches of a plan, so its
-    whole lineage is not computed twice.
+    whole lineage is not computed twice.  Without a configured folder the
+    plan is returned as it is (correct, only recomputed).
     """
     spark = df.sparkSession
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/rdd-checkpoints")
+        try:
+            spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/rdd-checkpoints")
+        except ValueError:
+            return df
     return df.checkpoint(eager=True)
