@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlane.feeds import FEEDS, feed
 from pitlane.operators.drops import net_feed_rows
 from pitlane.plans import graphs, marts, models, quality, racing
-from pitlane.plans.processed import processed, raw
+from pitlane.plans.processed import processed, raw, rejected_drops
 from pitlane.plans.processed import race_results as _race_results
 from pitlane.session import work_dir
 
@@ -192,7 +192,8 @@ def seasons_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unparsable_start_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = feed("races")
-    return quality.unparsable_start_times(net_feed_rows(raw(spark, tables_dir, "races"), spec))
+    return quality.unparsable_start_times(net_feed_rows(raw(spark, tables_dir, "races"), spec,
+                                                        rejected_drops(spark, tables_dir, "races")))
 
 
 def timing_text_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:

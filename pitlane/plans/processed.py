@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.feeds import feed
-from pitlane.operators.drops import processed_from_raw
+from pitlane.operators.drops import (
+    drop_rows,
+    net_feed_rows,
+    rejected_drop_dates,
+    to_processed,
+)
 from pitlane.plans import marts
 from pitlane.sources.readers import read_archive
 
@@ -25,11 +30,42 @@ def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_archive(spark, tables_dir, feed(name))
 
 
+# Rejected drops per archive feed, keyed by the feed files' names, sizes and
+# modification times: an archive file that changes gets a new entry.
+_REJECTED: dict[tuple, list[str]] = {}
+
+
+def _files_identity(spark: SparkSession, path: str) -> tuple:
+    from pitlane.sources.files import _fs_and_path
+
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return (path,)
+    return (path, *sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
+                          for st in fs.listStatus(hpath)))
+
+
+def rejected_drops(spark: SparkSession, tables_dir: str, name: str) -> list[str]:
+    """Drops of an archive feed that hold conflicting keys (computed once per file state)."""
+    spec = feed(name)
+    key = _files_identity(spark, f"{tables_dir.rstrip('/')}/{spec.name}.parquet")
+    if key not in _REJECTED:
+        rows = drop_rows(read_archive(spark, tables_dir, spec), spec)
+        _REJECTED[key] = rejected_drop_dates(rows, spec)
+    return _REJECTED[key]
+
+
 def processed(spark: SparkSession, tables_dir: str, name: str,
               data_source: str = DEFAULT_SOURCE) -> DataFrame:
-    """The processed table of one feed after every drop in the archive."""
+    """The processed table of one feed after every drop in the archive.
+
+    The archive's rejected drops are known up front (``rejected_drops``), so
+    they are left out by a literal filter on ``file_date`` at the scan.
+    """
     spec = feed(name)
-    return processed_from_raw(read_archive(spark, tables_dir, spec), spec, data_source)
+    raw = read_archive(spark, tables_dir, spec)
+    net = net_feed_rows(raw, spec, rejected_drops(spark, tables_dir, name))
+    return to_processed(net, spec, data_source)
 
 
 def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,3 +76,18 @@ def test_golden_start_time_and_names(spark, scratch):
     assert names[1] == "Ada North"
     assert ingest.processed_table(spark, store, "drivers").where(F.col("file_date") == dates[-1]) \
         .count() == 4
+
+
+def test_scoped_refreshes_equal_a_full_rebuild(spark, scratch):
+    from pitlane.plans import marts
+
+    raw = f"{scratch}/raw"
+    dates = write_golden_drops(raw)
+    store = ingest.Store(f"{scratch}/store")
+    ingest.replay_drops(spark, raw, store, SOURCE, dates, drops_per_step=1)
+    names = ("results", "races", "circuits", "drivers", "constructors")
+    rr = marts.race_results(*[ingest.processed_table(spark, store, n) for n in names])
+    for mart, fresh in (("driver_standings", marts.driver_standings(rr)),
+                        ("constructor_standings", marts.constructor_standings(rr))):
+        stored = read_table(spark, store.presentation(mart)).select(*fresh.columns)
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, fresh.collect()))

@@ -26,10 +26,10 @@ def test_key_filters_reach_the_parquet_scan(spark, data_dir):
     df = processed(spark, f"{data_dir}/sf0.001", "lap_times").select("race_id", "lap")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(raceId), IsNotNull(driverId), IsNotNull(lap)" in plan
-    # The main scan reads only the key, the drop date and the projected columns;
-    # the whole rows are read once more only by the per-drop conflict check.
+    # One scan, reading only the key columns the projection needs (the
+    # rejected-drop list is known up front and applied as a scan filter).
     schemas = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
-    assert "raceId:bigint,driverId:bigint,lap:int,file_date:string" in schemas, schemas
+    assert schemas == ["raceId:bigint,driverId:bigint,lap:int"], schemas
 
 
 def test_top_k_is_cut_before_the_shuffle(spark, data_dir):
