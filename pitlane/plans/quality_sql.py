@@ -153,3 +153,52 @@ SELECT * FROM (
   LEFT JOIN p_constructors k ON r.constructor_id = k.constructor_id
 ) WHERE missing_race OR missing_circuit OR missing_driver OR missing_constructor
 """
+
+# Feed columns of results and drivers, in feed order.
+RESULT_FEED_COLUMNS = [
+    "resultId", "raceId", "driverId", "constructorId", "number", "grid", "position",
+    "positionText", "positionOrder", "points", "laps", "time", "milliseconds", "fastestLap",
+    "rank", "fastestLapTime", "fastestLapSpeed", "statusId",
+]
+DRIVER_COMPARED_COLUMNS = ["driverId", "driverRef", "number", "code", "name", "dob", "nationality"]
+
+RESULT_CORRECTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * EXCLUDE (file_date), file_date FROM results
+           WHERE resultId IS NOT NULL AND raceId IS NOT NULL),
+v AS (
+  SELECT resultId, raceId, file_date, any_value(struct_pack({pack})) AS r
+  FROM d GROUP BY resultId, raceId, file_date HAVING count(*) = 1
+),
+p AS (
+  SELECT *, lag(r) OVER w AS pr, lag(file_date) OVER w AS previous_file_date
+  FROM v WINDOW w AS (PARTITION BY resultId, raceId ORDER BY file_date)
+)
+SELECT resultId AS result_id, raceId AS race_id, file_date, previous_file_date,
+       list_filter([{changed}], lambda x: x IS NOT NULL) AS changed_columns
+FROM p WHERE pr IS NOT NULL AND r IS DISTINCT FROM pr
+""".format(
+    pack=", ".join(f"{c} := {c}" for c in RESULT_FEED_COLUMNS),
+    changed=", ".join(f"CASE WHEN r.{c} IS DISTINCT FROM pr.{c} THEN '{c}' END"
+                      for c in RESULT_FEED_COLUMNS),
+)
+
+DRIVERS_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT {cols}, file_date FROM drivers WHERE driverId IS NOT NULL),
+v AS (
+  SELECT driverId, file_date, any_value(struct_pack({pack})) AS r
+  FROM d GROUP BY driverId, file_date HAVING count(*) = 1
+),
+s AS (
+  SELECT *, lag(r) OVER (PARTITION BY driverId ORDER BY file_date) AS pr FROM v
+),
+starts AS (SELECT * FROM s WHERE pr IS NULL OR r IS DISTINCT FROM pr)
+SELECT driverId AS driver_id, r.driverRef AS driver_ref, r.number AS number, r.code AS code,
+       struct_extract(r.name, 'forename') || ' ' || struct_extract(r.name, 'surname') AS name,
+       r.dob AS dob, r.nationality AS nationality, file_date AS valid_from,
+       lead(file_date) OVER (PARTITION BY driverId ORDER BY file_date) AS valid_to,
+       lead(file_date) OVER (PARTITION BY driverId ORDER BY file_date) IS NULL AS is_current
+FROM starts
+""".format(
+    cols=", ".join(DRIVER_COMPARED_COLUMNS),
+    pack=", ".join(f"{c} := {c}" for c in DRIVER_COMPARED_COLUMNS),
+)
