@@ -9,8 +9,9 @@ import os
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitlane.llm import packing, token_counts, token_files
+from pitlane.llm import contamination, main_text, packing, personal_data, token_counts, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +42,30 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"), 4096)
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: strict matches of each kind, their digest, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def joined(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind):
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(k) for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of benchmark items."""
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
