@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import contamination, main_text, packing, personal_data, token_counts, token_files
+from pitlane.llm import contamination, main_text, packing, personal_data, quality, token_counts, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition measures of every document, and whether it passes the rules and the perplexity band."""
+    judged = quality.judge_quality(_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
