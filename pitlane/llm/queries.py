@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import contamination, main_text, packing, personal_data, quality, token_counts, token_files
+from pitlane.llm import contamination, main_text, near_duplicates, packing, personal_data, quality, token_counts, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of every document, and whether it passes the rules and the perplexity band."""
     judged = quality.judge_quality(_table(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and how many documents are like it."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
