@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import contamination, main_text, near_duplicates, packing, personal_data, quality, token_counts, token_files
+from pitlane.llm import contamination, main_text, near_duplicates, packing, personal_data, quality, repeated_passages, token_counts, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to, and how many documents are like it."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
