@@ -13,6 +13,7 @@ proposal is taken if it scores as high as the confirmed ones of its kind do.
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,17 +123,21 @@ def fit_span_model(documents: DataFrame, *, examples: int = 20_000, recall: floa
 
     def propose(batches):
         for batch in batches:
-            rows, labels = [], []
+            rows, labels, keys = [], [], []
             for value in batch.column(0):
                 text = value.as_py()
                 own = _proposals(text)
                 strict = strict_spans(text) if own else []
                 rows += [_features(text, *p) for p in own]
+                keys += [zlib.crc32(text.encode()) << 30 | p[1] for p in own]
                 labels += [any(k == p[0] and s < p[2] and p[1] < e for k, s, e in strict) for p in own]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_())], ["x", "y"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_()), pa.array(keys, pa.int64())], ["x", "y", "key"])
 
     texts = documents.select(documents[text_column].cast("string").alias("text")).where("text rlike '[0-9@]'")
-    found = texts.mapInArrow(propose, "x array<double>, y boolean").orderBy(F.xxhash64("x", "y"), "x").limit(examples).toPandas()
+    # One example for each of so many hash values; tasks reduce theirs before anything is sent.
+    drawn = F.min(F.struct(F.xxhash64("key").alias("order"), "x", "y")).alias("e")
+    found = texts.mapInArrow(propose, "x array<double>, y boolean, key long").groupBy(F.pmod("key", F.lit(examples))).agg(drawn).select("e.*")
+    found = found.orderBy("order", "x").toPandas()
     if found.y.sum() < 20:
         return SpanModel(BoostedTrees(), (np.inf,) * len(KINDS))
     x, y = np.array(found.x.tolist(), float), found.y.to_numpy(float)
