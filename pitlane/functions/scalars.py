@@ -54,15 +54,15 @@ def race_start_timestamp(date: Column, time: Column) -> Column:
 
 def duration_ms(text: Column, allow_seconds_only: bool = True) -> Column:
     """Milliseconds of a ``m:ss.SSS`` (or ``s.SSS``) duration, else NULL."""
-    mins = F.regexp_extract(text, MINUTES_DURATION_PATTERN, 1).cast("bigint")
-    secs = F.regexp_extract(text, MINUTES_DURATION_PATTERN, 2).cast("bigint")
-    frac = F.regexp_extract(text, MINUTES_DURATION_PATTERN, 3).cast("bigint")
-    with_minutes = (mins * 60000 + secs * 1000 + frac).cast("int")
+    mins = F.regexp_extract(text, MINUTES_DURATION_PATTERN, 1).try_cast("int").cast("bigint")
+    secs = F.regexp_extract(text, MINUTES_DURATION_PATTERN, 2).try_cast("int").cast("bigint")
+    frac = F.regexp_extract(text, MINUTES_DURATION_PATTERN, 3).try_cast("int").cast("bigint")
+    with_minutes = (mins * 60000 + secs * 1000 + frac).try_cast("int")
     out = F.when(F.coalesce(text.rlike(MINUTES_DURATION_PATTERN), F.lit(False)), with_minutes)
     if allow_seconds_only:
-        s_secs = F.regexp_extract(text, SECONDS_DURATION_PATTERN, 1).cast("bigint")
-        s_frac = F.regexp_extract(text, SECONDS_DURATION_PATTERN, 2).cast("bigint")
-        seconds_only = (s_secs * 1000 + s_frac).cast("int")
+        s_secs = F.regexp_extract(text, SECONDS_DURATION_PATTERN, 1).try_cast("int").cast("bigint")
+        s_frac = F.regexp_extract(text, SECONDS_DURATION_PATTERN, 2).try_cast("int").cast("bigint")
+        seconds_only = (s_secs * 1000 + s_frac).try_cast("int")
         out = out.when(F.coalesce(text.rlike(SECONDS_DURATION_PATTERN), F.lit(False)), seconds_only)
     return out
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitlane.feeds import FeedSpec
 from pitlane.functions.scalars import nulls_last_order
@@ -80,9 +81,23 @@ def drop_key_versions(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def _missing_flags(schema: StructType, prefix: str = "") -> list[Column]:
+    """Whether each column, nested ones included, is NULL."""
+    flags = []
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        flags.append(F.col(name).isNull())
+        if isinstance(field.dataType, StructType):
+            flags += _missing_flags(field.dataType, f"{name}.")
+    return flags
+
+
 def _row_fingerprints(spec: FeedSpec) -> list[Column]:
-    """Two independent hashes of the whole feed row (96 bits together)."""
-    cols = [F.col(c) for c in spec.columns]
+    """Two independent hashes of the whole feed row (96 bits together).
+
+    Spark's hashes skip NULLs, so the places of missing values are hashed too.
+    """
+    cols = [*(F.col(c) for c in spec.columns), *_missing_flags(spec.schema)]
     return [F.xxhash64(*cols), F.hash(*cols)]
 
 
@@ -117,16 +132,18 @@ def latest_per_key(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Net effect of applying accepted drops in date order: the latest drop's row per key.
 
     Within an accepted drop every row of a key is the same, so each column
-    is taken on its own as ``max_by(column, file_date)``; one shuffle on the
+    is taken on its own as ``max_by(column, day)``; the day is a number, so
+    numeric columns aggregate by hash, without a sort; one shuffle on the
     key, and Spark drops the aggregates of columns a query never uses, so
     the scan reads only those columns.
     """
     others = [c for c in spec.columns if c not in spec.key]
+    day = F.unix_date(F.to_date("file_date"))
     agg = rows.groupBy(*spec.key).agg(
-        *[F.max_by(c, "file_date").alias(c) for c in others],
-        F.max("file_date").alias("file_date"),
+        *[F.max_by(c, day).alias(c) for c in others],
+        F.max(day).alias("file_date"),
     )
-    return agg.select(*spec.columns, "file_date")
+    return agg.select(*spec.columns, F.date_from_unix_date("file_date").cast("string").alias("file_date"))
 
 
 def accepted_rows(raw: DataFrame, spec: FeedSpec, rejected: list[str] | None = None) -> DataFrame:

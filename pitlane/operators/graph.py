@@ -28,7 +28,7 @@ def finish_order_pagerank(placings: DataFrame, work_dir: str, damping: float = 0
     No edge list is built: a driver's incoming mass in one race is the sum
     of ``rank / out_weight`` over the drivers behind them, a suffix sum over
     the race's finishing order computed with a window partitioned by race.
-    Iterates until the L1 change is below ``tol``.
+    Iterates until the L1 change is below ``tol``, and fails if it does not get there.
     """
     spark = placings.sparkSession
     part = placings.select("race_id", "driver_id", "position_order")
@@ -72,10 +72,12 @@ def finish_order_pagerank(placings: DataFrame, work_dir: str, damping: float = 0
         rank = new.select("driver_id", "out_w", F.col("new_pr").alias("pr"))
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
     return rank.select("driver_id", F.col("pr").alias("pagerank"))
 
 
-def connected_components(memberships: DataFrame, work_dir: str, max_iter: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, work_dir: str) -> DataFrame:
     """Components of nodes linked through shared groups, labelled by their least node id.
 
     ``memberships`` holds (node, group) rows; two nodes are linked when they
@@ -88,7 +90,7 @@ def connected_components(memberships: DataFrame, work_dir: str, max_iter: int =
     m = _persist(spark, memberships.select("node", "group").distinct(), work_dir, "cc-members")
     labels = _persist(spark, m.select("node").distinct().withColumn("label", F.col("node")),
                       work_dir, "cc-labels")
-    for _ in range(max_iter):
+    while True:
         group_min = m.join(labels, "node").groupBy("group").agg(F.min("label").alias("gl"))
         node_min = m.join(group_min, "group").groupBy("node").agg(F.min("gl").alias("nl"))
         step = labels.join(node_min, "node", "left").select(

@@ -45,6 +45,7 @@ from pitlane.sinks.writers import (
     merge_into,
     read_table,
     read_table_or_empty,
+    remove_partitions,
     table_exists,
     with_race_bucket,
     write_append,
@@ -343,6 +344,13 @@ MART_KEYS = {
 }
 
 
+def _drop_seasons(spark: SparkSession, path: str, seasons: list[int | None]) -> None:
+    if seasons and table_exists(spark, path):
+        stored = {r[0] for r in spark.read.parquet(path).select("race_year").distinct().collect()}
+        if gone := [s for s in seasons if s in stored]:
+            remove_partitions(spark, path, "race_year", gone)
+
+
 def refresh_marts(spark: SparkSession, store: Store, seasons: Iterable[int | None] | None = None,
                   register: bool = True) -> list[int | None]:
     """Recompute race_results and both standings for whole seasons and store them.
@@ -370,6 +378,10 @@ def refresh_marts(spark: SparkSession, store: Store, seasons: Iterable[int | Non
     else:
         merge_into(spark, rr_scope, rr_path, list(MART_KEYS["race_results"]), "race_year",
                    null_safe_keys=True, replace_scope=True)
+        # A season may have lost its last race; its stored rows go away.
+        emptied = sorted(set(seasons) - {r[0] for r in rr_scope.select("race_year").distinct().collect()}, key=str)
+        for name in MART_KEYS:
+            _drop_seasons(spark, store.presentation(name), emptied)
     stored_rr = read_table_or_empty(spark, rr_path, rr)
     season_list = None if full else [s for s in seasons if s is not None]
     ds = marts.driver_standings(stored_rr, season_list)
@@ -448,7 +460,12 @@ def replay_drops(spark: SparkSession, raw_root: str, store: Store, data_source:
     size = drops_per_step or max(1, len(pending))
     steps = [pending[i:i + size] for i in range(0, len(pending), size)]
     for step in steps:
+        # Races may leave a season, so the seasons are noted before anything changes;
+        # a run that starts again here finds them.
+        note = f"{job}-seasons-before-{step[0]}"
         before = seasons_of_races_in_drops(spark, raw_root, store, step)
+        before |= {None if s == "" else int(s) for s in applied_drops(spark, store.ledger, note)}
+        record_drops(spark, store.ledger, note, [("" if s is None else str(s), "touched") for s in before])
         for name in FEEDS:
             ingest_drops(spark, name, raw_root, store, data_source, step, register=False)
         refresh_marts(spark, store, before | applied_seasons(spark, store, step), register=False)

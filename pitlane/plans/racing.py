@@ -96,15 +96,15 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
 
 def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     """Elapsed race time per driver and lap, and the gap to the quickest elapsed time."""
-    laps = lap_times.select("race_id", "driver_id", "lap", "milliseconds")
+    laps = lap_times.where("lap >= 1").select("race_id", "driver_id", "lap", "milliseconds")
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    timed = F.col("milliseconds").isNotNull() & (F.col("lap") >= 1)
+    timed = F.col("milliseconds").isNotNull()
     elapsed = (
         laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(w))
         .withColumn("timed_laps", F.count(F.when(timed, F.lit(1))).over(w))
-        .where((F.col("lap") >= 1) & (F.col("timed_laps") == F.col("lap")))
+        .where(F.col("timed_laps") == F.col("lap"))
     )
     leader = Window.partitionBy("race_id", "lap")
     return elapsed.select(

@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.sources.files import delete_path, list_dirs, path_exists
+from pitlane.sources.files import delete_path, list_dirs, modified, path_exists
 
 RACE_BUCKET = "race_bucket"
 # Races per storage partition of the race-keyed tables.  A partition column
@@ -92,8 +92,14 @@ def read_table_or_empty(spark: SparkSession, path: str, like: DataFrame) -> Data
     return like.limit(0)
 
 
+def clustered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Rows of one partition brought together, so that it gets few files; large partitions stay split."""
+    return df.hint("rebalance", partition_by)
+
+
 def write_overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a whole table, schema included; partitions missing from ``df`` go away."""
+    df = clustered(df, partition_by) if partition_by else df
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -113,7 +119,7 @@ def write_append(spark: SparkSession, df: DataFrame, path: str,
 
 def write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions present in ``df``; create the table if missing."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by).parquet(path))
 
 
@@ -153,18 +159,32 @@ def _finish_staged(spark: SparkSession, staged: str, path: str, partition_by: st
 
 
 def recover_pending_merge(spark: SparkSession, path: str, partition_by: str | None) -> bool:
-    """Finish a merge whose staging was complete when its writer stopped."""
+    """Finish a merge whose staging was complete when its writer stopped.
+
+    A table that was written as a whole after that no longer needs the merge.
+    """
     root = _staging_root(path)
     done = False
     for txn in sorted(list_dirs(spark, root)):
         merged = f"{root}/{txn}/merged"
-        if path_exists(spark, f"{merged}/_SUCCESS"):
+        staged = modified(spark, f"{merged}/_SUCCESS")
+        if staged and staged >= modified(spark, f"{path}/_SUCCESS"):
             _finish_staged(spark, merged, path, partition_by)
             done = True
         delete_path(spark, f"{root}/{txn}")
     return done
 
 
+def remove_partitions(spark: SparkSession, path: str, partition_by: str, values: list) -> None:
+    """Remove the rows of the given partitions by writing the table again without them."""
+    stored = spark.read.parquet(path)
+    kept = stored.where(~F.coalesce(F.col(partition_by), F.lit(-1)).isin([-1 if v is None else v for v in values]))
+    copy = f"{_staging_root(path)}-rewrite-{uuid.uuid4().hex}"
+    kept.write.parquet(copy)
+    write_overwrite(spark.read.parquet(copy), path, partition_by)
+    delete_path(spark, copy)
+
+
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, keys: list[str] | tuple[str, ...],
                partition_by: str | None = None, null_safe_keys: bool = False,
                replace_scope: bool = False) -> MergeReport:
@@ -204,10 +224,7 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
         except AnalysisException:
             target = None  # written but still without any data file
     if target is None:
-        writer = staged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        write_overwrite(staged, path, partition_by)
         return MergeReport(path, True, rows, len(touched) if partition_by else 1)
 
     check_same_schema(staged, target, partition_by)
@@ -235,10 +252,7 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
         kept = target.join(batch_keys, _key_condition(target, batch_keys, keys, null_safe_keys),
                            "left_anti")
         merged = kept.unionByName(staged)
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{txn_root}/merged")
+    merged.write.mode("overwrite").parquet(f"{txn_root}/merged")
     _finish_staged(spark, f"{txn_root}/merged", path, partition_by)
     return MergeReport(path, False, rows, len(touched))
 
@@ -253,7 +267,7 @@ def scoped_target(target: DataFrame, partition_by: str, values: list) -> DataFra
 
 def _validate_keys(batch: DataFrame, keys: list[str], null_safe: bool,
                    partition_by: str | None) -> tuple[int, list]:
-    """One pass over the staged batch: row count, NULL and duplicate keys, partitions touched.
+    """Row count, NULL and duplicate keys of the staged batch, and the partitions it touches.
 
     Raises ``MergeRejected`` before anything is written to the table.  The
     partition list is bounded by the storage layout, never by the data size.
@@ -264,16 +278,11 @@ def _validate_keys(batch: DataFrame, keys: list[str], null_safe: bool,
     per_key = batch.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.max(null_key.cast("int")).alias("nk"),
-        *([F.collect_set(F.col(partition_by).cast("string")).alias("parts"),
-           F.max(F.col(partition_by).isNull().cast("int")).alias("null_part")]
-          if partition_by else []),
     )
     totals = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(F.max("nk"), F.lit(0)).alias("nulls"),
         F.coalesce(F.max((F.col("n") > 1).cast("int")), F.lit(0)).alias("dups"),
-        *([F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts"),
-           F.coalesce(F.max("null_part"), F.lit(0)).alias("null_part")] if partition_by else []),
     ).collect()[0]
     if totals["nulls"] and not null_safe:
         raise MergeRejected(f"batch holds NULL keys in {keys}")
@@ -281,7 +290,6 @@ def _validate_keys(batch: DataFrame, keys: list[str], null_safe: bool,
         raise MergeRejected(f"batch holds duplicate keys on {keys}")
     touched: list = []
     if partition_by:
-        touched = sorted(totals["parts"] or [])
-        if totals["null_part"]:
-            touched.append(None)
+        found = {r[0] for r in batch.select(F.col(partition_by).cast("string")).distinct().collect()}
+        touched = sorted(found - {None}) + [None] * (None in found)
     return int(totals["rows"]), touched

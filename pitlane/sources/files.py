@@ -32,6 +32,7 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds; 0 if there is none."""
     fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
+    return fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else 0
