@@ -50,7 +50,7 @@ def _byte_symbols() -> list[str]:
 class TextEncoder:
     """Encodes columns of texts with a tokenizer file's content, without added special tokens."""
 
-    def __init__(self, tokenizer_json: str, most_known: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, most_known: int = 1_000_000):
         from tokenizers import Tokenizer
 
         spec = json.loads(tokenizer_json)

@@ -127,7 +127,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, e
 
     def cut(batches):
         own = encoder(spec.value)
-        for batch in slices(batches, 1, 8 << 20):
+        for batch in slices(batches, 1, 4 << 20):
             ids, sizes = own.encode(batch.column(1))
             ends = np.cumsum(sizes)
             row, piece, start, length, crc, raw = [], [], [], [], [], []

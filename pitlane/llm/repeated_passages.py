@@ -54,7 +54,7 @@ def _crowded_prefixes(rows: DataFrame, window: int, group_size: int) -> tuple[li
     """
 
     def count(batches):
-        for batch in slices(batches, 0, 8 << 20):
+        for batch in slices(batches, 0, 4 << 20):
             own = _Suffixes(batch.column(0), window)
             begin, total = own.begin, len(own.begin)
             depths, prefixes, counts = [0], [np.zeros(1, np.int64)], [np.array([total])]

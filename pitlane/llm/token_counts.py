@@ -24,7 +24,7 @@ class PieceCounter:
     one piece for each of their UTF-8 bytes.
     """
 
-    def __init__(self, model: bytes, most_known: int = 2_000_000):
+    def __init__(self, model: bytes, most_known: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
@@ -115,7 +115,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096, *, id
 
     def count(batches):
         counter = _counter(model.value)
-        for batch in slices(batches, 1, 8 << 20):
+        for batch in slices(batches, 1, 4 << 20):
             tokens = counter.count(batch.column(1))
             sizes = np.diff(text_bytes(batch.column(1))[1])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(tokens), pa.array(tokens > limit)],

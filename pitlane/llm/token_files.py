@@ -139,7 +139,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
                 [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([path]), pa.array([total], pa.int64()), keys],
                 ["part", "file", "path", "n_ids", "ids"])
 
-        for batch in slices(batches, 1, 8 << 20):
+        for batch in slices(batches, 1, 4 << 20):
             ids, counts = own.encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), np.uint32(end_id))
             names.append(batch.column(0)), sizes.append(counts + 1)
