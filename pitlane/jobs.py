@@ -5,18 +5,26 @@ per feed (``circuits.parquet``, ``races.parquet`` ... every row with its drop's
 ``file_date``) and returns a lazily planned DataFrame.  Processed tables are
 derived on the fly exactly as the keyed loads would store them, so the
 reports can run before, or without, a stored processed layer.
+
+Jobs that keep a table take the ``store`` to keep it in; without one they use
+a new store in the work folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlane.feeds import FEEDS, feed
-from pitlane.operators.drops import net_feed_rows
+from pitlane.operators.drops import REASON_REJECTED_DROP, net_feed_rows, set_aside_rows
 from pitlane.plans import graphs, marts, models, quality, racing
+from pitlane.plans.ingest import MART_KEYS, Store, store_mart
 from pitlane.plans.processed import processed, raw, rejected_drops
 from pitlane.plans.processed import race_results as _race_results
-from pitlane.session import work_dir
+from pitlane.session import cut_lineage, work_dir
+from pitlane.sinks.writers import merge_into, read_table_or_empty
 
 
 def _p(spark, tables_dir, *names):
@@ -26,20 +34,37 @@ def _p(spark, tables_dir, *names):
 # ------------------------------------------------------------------------ marts
 
 
-def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _race_results(spark, tables_dir)
+def _new_store(spark: SparkSession) -> Store:
+    return Store(f"{work_dir(spark)}/store-{uuid.uuid4().hex}")
+
+
+def _stored_mart(spark: SparkSession, store: Store | None, name: str, rows: DataFrame) -> DataFrame:
+    return store_mart(spark, store or _new_store(spark), name, rows, MART_KEYS[name], "race_year")
+
 
+def race_results(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    return _stored_mart(spark, store, "race_results", _race_results(spark, tables_dir))
 
-def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.driver_standings(_race_results(spark, tables_dir))
 
+def driver_standings(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    return _stored_mart(spark, store, "driver_standings",
+                        marts.driver_standings(_race_results(spark, tables_dir)))
 
-def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.constructor_standings(_race_results(spark, tables_dir))
+
+def constructor_standings(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    return _stored_mart(spark, store, "constructor_standings",
+                        marts.constructor_standings(_race_results(spark, tables_dir)))
+
+
+def dominant_drivers_and_teams(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    ranking = marts.dominant_drivers_and_teams(_race_results(spark, tables_dir))
+    return store_mart(spark, store or _new_store(spark), "dominant_drivers_and_teams", ranking,
+                      ["decade", "kind", "name"], "decade")
 
 
 def season_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rr = _race_results(spark, tables_dir)
+    rr = cut_lineage(_race_results(spark, tables_dir).select(
+        "race_year", "driver_name", "driver_nationality", "team", "points", "position"))
     return marts.season_champions(marts.driver_standings(rr), marts.constructor_standings(rr))
 
 
@@ -80,6 +105,14 @@ def gap_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
     return racing.gap_to_leader(processed(spark, tables_dir, "lap_times"))
 
 
+def safety_car_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return racing.safety_car_periods(processed(spark, tables_dir, "lap_times"))
+
+
+def reconcile_laps_with_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return racing.reconcile_laps_with_results(*_p(spark, tables_dir, "results", "lap_times"))
+
+
 def driver_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return racing.driver_race_pace(processed(spark, tables_dir, "lap_times"))
 
@@ -143,6 +176,10 @@ def reliability_by_constructor(spark: SparkSession, tables_dir: str) -> DataFram
     return racing.reliability_by_constructor(*_p(spark, tables_dir, "results", "races"))
 
 
+def constructor_reliability_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return racing.constructor_reliability_trend(*_p(spark, tables_dir, "results", "races"))
+
+
 def rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return racing.rolling_form(*_p(spark, tables_dir, "results", "races"))
 
@@ -178,12 +215,23 @@ def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def quarantine_bad_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_rows(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """The rows that the keyed loads set aside, written per feed and drop so they can be repaired."""
     out = None
     for name, spec in FEEDS.items():
-        df = quality.quarantine_counts(raw(spark, tables_dir, name), spec)
+        aside = set_aside_rows(raw(spark, tables_dir, name), spec, rejected_drops(spark, tables_dir, name))
+        df = quality.in_common_columns(aside, spec)
         out = df if out is None else out.unionByName(df)
-    return out
+    path = (store or _new_store(spark)).quarantine("all_feeds")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "feed", "file_date").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(out.columns)
+
+
+def quarantine_bad_keys(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """How many rows of each drop were set aside for a NULL or a conflicting key."""
+    rows = quarantine_rows(spark, tables_dir, store).where(F.col("reason") != REASON_REJECTED_DROP)
+    return rows.groupBy("feed", "file_date", "reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def seasons_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,8 +258,12 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  raw(spark, tables_dir, "lap_times"))
 
 
-def drivers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.drivers_history(raw(spark, tables_dir, "drivers"), feed("drivers"))
+def drivers_history(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Upsert every version of each driver: a new drop closes changed versions and adds new ones."""
+    versions = quality.drivers_history(raw(spark, tables_dir, "drivers"), feed("drivers"))
+    path = (store or _new_store(spark)).presentation("drivers_history")
+    merge_into(spark, versions, path, ["driver_id", "valid_from"])
+    return read_table_or_empty(spark, path, versions)
 
 
 def constructor_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +284,6 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-
 # ----------------------------------------------------------------------- graphs
 
 

@@ -24,7 +24,7 @@ from pitlane.functions.scalars import nulls_last_order
 
 REASON_NULL_KEY = "null_key"
 REASON_CONFLICT = "conflicting_key"
-REASON_REJECTED_DROP = "rejected_drop"
+REASON_REJECTED_DROP = "drop_rejected"
 
 
 def _key_not_null(keys) -> Column:
@@ -60,27 +60,6 @@ def drop_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def drop_key_versions(rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Per (drop, key): one representative row ``r`` and whether the key conflicts.
-
-    ``min`` and ``max`` of the whole row differ exactly when the drop holds
-    two different rows for the key.  Used where the conflicting rows
-    themselves are needed (quarantine and reports).
-    """
-    row = F.struct(*[F.col(c) for c in spec.columns])
-    keys = [F.col(k).alias(f"__k_{k}") for k in spec.key]
-    return (
-        rows.groupBy("file_date", *keys)
-        .agg(F.min(row).alias("r"), F.max(row).alias("r_max"))
-        .select(
-            "file_date",
-            *[f"__k_{k}" for k in spec.key],
-            "r",
-            (~F.col("r").eqNullSafe(F.col("r_max"))).alias("conflict"),
-        )
-    )
-
-
 def _missing_flags(schema: StructType, prefix: str = "") -> list[Column]:
     """Whether each column, nested ones included, is NULL."""
     flags = []
@@ -185,29 +164,19 @@ def processed_from_raw(raw: DataFrame, spec: FeedSpec, data_source: str | None =
     return to_processed(net_feed_rows(raw, spec), spec, data_source, ingestion_time)
 
 
-def conflicting_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Distinct rows sharing a non-NULL key with a different row of the same drop."""
-    rows = drop_rows(raw, spec)
-    versions = drop_key_versions(rows, spec)
-    bad = versions.where("conflict").select(
-        "file_date", *[F.col(f"__k_{k}").alias(k) for k in spec.key])
-    return rows.distinct().join(bad, ["file_date", *spec.key], "left_semi")
-
-
-def set_aside_counts(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """``feed, file_date, reason, row_count`` for NULL-key and conflicting rows."""
-    nulls = (
-        null_key_rows(raw, spec)
-        .groupBy("file_date")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(spec.name).alias("feed"), "file_date",
-                F.lit(REASON_NULL_KEY).alias("reason"), "row_count")
-    )
-    conflicts = (
-        conflicting_rows(raw, spec)
-        .groupBy("file_date")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(spec.name).alias("feed"), "file_date",
-                F.lit(REASON_CONFLICT).alias("reason"), "row_count")
-    )
-    return nulls.unionByName(conflicts)
+def set_aside_rows(raw: DataFrame, spec: FeedSpec, rejected: list[str]) -> DataFrame:
+    """The rows that a keyed load sets aside: feed columns, ``file_date`` and ``reason``.
+
+    Rows with a NULL key keep their repeats.  Of the rejected drops, every
+    distinct row is listed; those that share their key with a different row
+    are the conflicting ones.
+    """
+    nulls = null_key_rows(raw, spec).select(*spec.columns, "file_date", F.lit(REASON_NULL_KEY).alias("reason"))
+    if not rejected:
+        return nulls
+    rows = drop_rows(raw.where(F.col("file_date").isin(rejected)), spec).distinct()
+    key = ["file_date", *spec.key]
+    shared = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    reason = F.when(F.col("__n").isNotNull(), REASON_CONFLICT).otherwise(REASON_REJECTED_DROP)
+    return nulls.unionByName(
+        rows.join(shared, key, "left").select(*spec.columns, "file_date", reason.alias("reason")))

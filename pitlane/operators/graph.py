@@ -7,16 +7,10 @@ Parquet rather than from the whole history of earlier iterations.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _persist(spark: SparkSession, df: DataFrame, work_dir: str, label: str) -> DataFrame:
-    path = f"{work_dir.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+from pitlane.operators.steps import StepTables
 
 
 def finish_order_pagerank(placings: DataFrame, work_dir: str, damping: float = 0.85,
@@ -30,7 +24,7 @@ def finish_order_pagerank(placings: DataFrame, work_dir: str, damping: float = 0
     the race's finishing order computed with a window partitioned by race.
     Iterates until the L1 change is below ``tol``, and fails if it does not get there.
     """
-    spark = placings.sparkSession
+    tables = StepTables(placings.sparkSession, work_dir, "pagerank")
     part = placings.select("race_id", "driver_id", "position_order")
     w_ahead = Window.partitionBy("race_id", "position_order")
     w_race = Window.partitionBy("race_id")
@@ -42,13 +36,12 @@ def finish_order_pagerank(placings: DataFrame, work_dir: str, damping: float = 0
         - F.count(F.lit(1)).over(w_ahead),
     )
     out_w = ahead.groupBy("driver_id").agg(F.sum("n_ahead").alias("out_w"))
-    nodes = _persist(spark, out_w, work_dir, "pagerank-nodes")
+    nodes = tables.write("nodes", out_w)
     n = nodes.count()
     if n == 0:
         return nodes.select("driver_id", F.lit(None).cast("double").alias("pagerank"))
-    parts = _persist(spark, part, work_dir, "pagerank-placings")
-    rank = _persist(spark, nodes.select("driver_id", "out_w", F.lit(1.0 / n).alias("pr")),
-                    work_dir, "pagerank-state")
+    parts = tables.write("placings", part)
+    rank = tables.write("ranks", nodes.select("driver_id", "out_w", F.lit(1.0 / n).alias("pr")))
     behind = w_race.orderBy(F.col("position_order").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     for _ in range(max_iter):
@@ -67,13 +60,15 @@ def finish_order_pagerank(placings: DataFrame, work_dir: str, damping: float = 0
             (F.lit((1.0 - damping) / n) + damping * (F.coalesce("inc", F.lit(0.0))
                                                      + F.lit(dangling / n))).alias("new_pr"),
         )
-        new = _persist(spark, new, work_dir, "pagerank-state")
+        new = tables.write("ranks", new)
         delta = new.agg(F.sum(F.abs(F.col("new_pr") - F.col("pr")))).collect()[0][0]
         rank = new.select("driver_id", "out_w", F.col("new_pr").alias("pr"))
         if delta is not None and delta < tol:
             break
     else:
         raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
+    tables.remove("placings")
+    tables.remove("nodes")
     return rank.select("driver_id", F.col("pr").alias("pagerank"))
 
 
@@ -86,10 +81,9 @@ def connected_components(memberships: DataFrame, work_dir: str) -> DataFrame:
     every label to its own label (pointer jumping), which halves distances
     and ends in a logarithmic number of rounds on long chains.
     """
-    spark = memberships.sparkSession
-    m = _persist(spark, memberships.select("node", "group").distinct(), work_dir, "cc-members")
-    labels = _persist(spark, m.select("node").distinct().withColumn("label", F.col("node")),
-                      work_dir, "cc-labels")
+    tables = StepTables(memberships.sparkSession, work_dir, "components")
+    m = tables.write("members", memberships.select("node", "group").distinct())
+    labels = tables.write("labels", m.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         group_min = m.join(labels, "node").groupBy("group").agg(F.min("label").alias("gl"))
         node_min = m.join(group_min, "group").groupBy("node").agg(F.min("gl").alias("nl"))
@@ -100,12 +94,13 @@ def connected_components(memberships: DataFrame, work_dir: str) -> DataFrame:
             .select(F.col("a.node").alias("node"),
                     F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                     .alias("label"))
-        new = _persist(spark, jump, work_dir, "cc-labels")
+        new = tables.write("labels", jump)
         changed = new.alias("n").join(labels.alias("o"), "node").where(
             F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
             break
+    tables.remove("members")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node"), F.col("label").alias("component_id"), "component_size"

@@ -11,13 +11,13 @@ table with one row per driver, written to the work folder after each step.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.operators.steps import StepTables
+
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
 
@@ -32,15 +32,15 @@ def _fold_season(rows: pd.DataFrame) -> pd.DataFrame:
     for d, r0, n0 in zip(rows["driver_id"], rows["rating"], rows["races_rated"]):
         rating.setdefault(int(d), float(r0))
         rated.setdefault(int(d), int(n0))
-    order = rows[["round", "race_id"]].drop_duplicates(keep="first")
-    for _, race in order.iterrows():
-        mask = (rows["race_id"] == race["race_id"]).to_numpy()
-        entrants = rows.loc[mask, ["driver_id", "po"]]
-        n = len(entrants)
+    drivers = rows["driver_id"].to_numpy("int64")
+    orders = rows["po"].to_numpy("float64", na_value=np.nan)
+    races = rows["race_id"].to_numpy("int64")
+    borders = [0, *(np.flatnonzero(np.diff(races)) + 1), len(rows)]
+    for start, end in zip(borders, borders[1:]):
+        n = end - start
         if n < 2:
             continue
-        ids = entrants["driver_id"].astype("int64").to_numpy()
-        po = entrants["po"].astype("float64").to_numpy()
+        ids, po = drivers[start:end], orders[start:end]
         r = np.array([rating[int(i)] for i in ids])
         expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
         score = np.where(po[:, None] < po[None, :], 1.0,
@@ -65,14 +65,12 @@ def elo_ratings(placings: DataFrame, work_dir: str) -> DataFrame:
     and driver; races with a NULL year are not passed in).
     """
     spark = placings.sparkSession
-    base = f"{work_dir.rstrip('/')}/elo-{uuid.uuid4().hex}"
-    rows_path = f"{base}/placings"
-    placings.select("race_year", "round", "race_id", "driver_id", "po").write.partitionBy(
-        "race_year").parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
+    tables = StepTables(spark, work_dir, "elo")
+    rows = tables.write("placings", placings.select("race_year", "round", "race_id", "driver_id", "po"),
+                        partition_by="race_year")
     seasons = sorted(r[0] for r in rows.select("race_year").distinct().collect())
     state = spark.createDataFrame([], _STATE_SCHEMA)
-    for i, season in enumerate(seasons):
+    for season in seasons:
         season_rows = rows.where(F.col("race_year") == season)
         carried = season_rows.join(state, "driver_id", "left").select(
             "race_year", "round", "race_id", "driver_id", "po",
@@ -80,8 +78,7 @@ def elo_ratings(placings: DataFrame, work_dir: str) -> DataFrame:
             F.coalesce("races_rated", F.lit(0)).cast("bigint").alias("races_rated"),
         )
         updated = carried.groupBy("race_year").applyInPandas(_fold_season, _STATE_SCHEMA)
-        kept = state.join(updated.select("driver_id"), "driver_id", "left_anti")
-        path = f"{base}/state-{i:04d}"
-        kept.unionByName(updated).write.parquet(path)
-        state = spark.read.parquet(path)
+        kept = state.join(season_rows.select("driver_id"), "driver_id", "left_anti")
+        state = tables.write("ratings", kept.unionByName(updated))
+    tables.remove("placings")
     return state.where(F.col("races_rated") > 0)

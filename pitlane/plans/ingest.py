@@ -26,14 +26,10 @@ from pyspark.sql import functions as F
 from pitlane.feeds import FEEDS, feed
 from pitlane.functions.scalars import nulls_last_order
 from pitlane.operators.drops import (
-    REASON_CONFLICT,
-    REASON_NULL_KEY,
-    REASON_REJECTED_DROP,
-    drop_key_versions,
     drop_rows,
     latest_per_key,
-    null_key_rows,
     rejected_drop_dates,
+    set_aside_rows,
     to_processed,
 )
 from pitlane.plans import marts
@@ -146,25 +142,11 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
         raw.where(F.col("file_date").isin(pending)).write.mode("overwrite").parquet(
             f"{staging}/raw")
         raw = spark.read.parquet(f"{staging}/raw")
-        nulls = null_key_rows(raw, spec).withColumn("reason", F.lit(REASON_NULL_KEY))
-        _write_quarantine(nulls, store.quarantine(spec.name))
         rows = drop_rows(raw, spec)
         rejected = rejected_drop_dates(rows, spec)
         report.rejected = rejected
+        _write_quarantine(set_aside_rows(raw, spec, rejected), store.quarantine(spec.name))
         if rejected:
-            bad = rows.where(F.col("file_date").isin(rejected))
-            versions = drop_key_versions(bad, spec).where("conflict").select(
-                "file_date", *[F.col(f"__k_{k}").alias(k) for k in spec.key],
-                F.lit(True).alias("__c"),
-            )
-            flagged = bad.join(
-                versions, ["file_date", *spec.key], "left"
-            ).select(
-                *spec.columns, "file_date",
-                F.when(F.col("__c"), F.lit(REASON_CONFLICT)).otherwise(F.lit(REASON_REJECTED_DROP))
-                .alias("reason"),
-            )
-            _write_quarantine(flagged, store.quarantine(spec.name))
             rows = rows.where(~F.col("file_date").isin(rejected))
 
         batch = to_processed(latest_per_key(rows, spec), spec, data_source)
@@ -183,17 +165,6 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
     return report
 
 
-def quarantined_rows(spark: SparkSession, store: Store, name: str) -> DataFrame | None:
-    """Rows set aside for a feed, with ``file_date`` and ``reason``."""
-    path = store.quarantine(name)
-    if not table_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _write_quarantine(df: DataFrame, path: str) -> None:
     """Replace the quarantine partitions of the drops in ``df`` (re-runs stay idempotent)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -401,6 +372,22 @@ def refresh_marts(spark: SparkSession, store: Store, seasons: Iterable[int | Non
     return [] if seasons is None else sorted(seasons, key=lambda s: (s is not None, s))
 
 
+def store_mart(spark: SparkSession, store: Store, name: str, rows: DataFrame, keys: Sequence[str],
+               partition_by: str) -> DataFrame:
+    """Upsert a complete mart partition by partition, and return it as stored.
+
+    A partition is replaced whole, and one that ``rows`` no longer has goes away.
+    """
+    path = store.presentation(name)
+    report = merge_into(spark, rows, path, keys, partition_by, null_safe_keys=True, replace_scope=True)
+    if not report.created:
+        stored = {r[0] for r in spark.read.parquet(path).select(partition_by).distinct().collect()}
+        if gone := sorted(stored - set(report.partitions), key=str):
+            remove_partitions(spark, path, partition_by, gone)
+    kept = read_table_or_empty(spark, path, rows)
+    return kept.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema])
+
+
 def seasons_of_races_in_drops(spark: SparkSession, raw_root: str, store: Store,
                               file_dates: Sequence[str]) -> set[int | None]:
     """Seasons the stored races of a drop's race ids belong to now (before applying it).

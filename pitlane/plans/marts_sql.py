@@ -56,3 +56,16 @@ UNION ALL
 SELECT race_year, 'constructor', team, total_points, wins
 FROM p_constructor_standings WHERE rank = 1
 """
+
+DOMINANT_DRIVERS_AND_TEAMS_SQL = WITH_PROCESSED + """,
+entries AS (
+  SELECT race_year // 10 * 10 AS decade, unnest(['driver', 'team']) AS kind,
+         unnest([driver_name, team]) AS name,
+         CASE WHEN position BETWEEN 1 AND 10 THEN 11 - position ELSE 0 END AS earned
+  FROM p_race_results WHERE race_year IS NOT NULL
+)
+SELECT decade, kind, name, count(*) AS entries, sum(earned) AS calculated_points,
+       sum(earned) / count(*) AS average_points,
+       rank() OVER (PARTITION BY decade, kind ORDER BY sum(earned) DESC) AS rank
+FROM entries GROUP BY decade, kind, name
+"""

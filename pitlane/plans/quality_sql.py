@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the arrival and history reports in ``pitlane.plans.quality``."""
 
 from pitlane.plans.processed_sql import WITH_PROCESSED
+from pitlane.plans.quality import ALL_FEED_COLUMNS
 
 # Key columns of each feed, as the keyed loads use them.
 FEED_KEYS = {
@@ -63,6 +64,32 @@ QUARANTINE_BAD_KEYS_SQL = "\nUNION ALL\n".join(
     for f, keys in FEED_KEYS.items()
 )
 
+_SET_ASIDE_PART = """
+SELECT '{feed}' AS feed, 'null_key' AS reason, {columns} FROM {feed} WHERE {null_key}
+UNION ALL BY NAME
+SELECT '{feed}' AS feed, CASE WHEN n > 1 THEN 'conflicting_key' ELSE 'drop_rejected' END AS reason,
+       {columns}
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY file_date, {keys}) AS n
+  FROM (SELECT DISTINCT * FROM {source} WHERE {not_null_key}) x
+) y QUALIFY max(n) OVER (PARTITION BY file_date) > 1"""
+
+QUARANTINE_ROWS_SQL = "SELECT feed, file_date, reason, {} FROM (\n{}\n)".format(
+    ", ".join(f'"{column.split()[0]}"' for column in ALL_FEED_COLUMNS.split(", ")),
+    "\nUNION ALL BY NAME\n".join(
+        _SET_ASIDE_PART.format(
+            feed=f,
+            columns="COLUMNS(lambda c: c NOT IN ('n', 'name')), name.forename AS forename, name.surname AS surname"
+            if f == "drivers" else "COLUMNS(lambda c: c <> 'n')",
+            keys=", ".join(keys),
+            null_key=" OR ".join(f"{k} IS NULL" for k in keys),
+            not_null_key=" AND ".join(f"{k} IS NOT NULL" for k in keys),
+            source=_RESULTS_DEDUPED if f == "results" else f,
+        )
+        for f, keys in FEED_KEYS.items()
+    ),
+)
+
 SEASONS_IN_BATCH_SQL = """
 SELECT DISTINCT file_date, year AS race_year FROM races WHERE year IS NOT NULL
 """

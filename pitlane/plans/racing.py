@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.scalars import duration_ms
 from pitlane.operators.scans import rolling_rows, running_min_before
+from pitlane.session import cut_lineage
 
 
 def _wins():
@@ -113,6 +114,62 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def safety_car_periods(lap_times: DataFrame, slowdown: float = 1.2, least_drivers: int = 3) -> DataFrame:
+    """Runs of consecutive laps on which the whole field was slow, as under a safety car.
+
+    A lap's field time is the median over its drivers, a race's normal time
+    the median of its field times; a lap counts with ``least_drivers`` timed
+    and ``slowdown`` times the normal time.
+    """
+    field = lap_times.where(F.col("milliseconds").isNotNull()).groupBy("race_id", "lap").agg(
+        F.median("milliseconds").alias("field_ms"), F.count(F.lit(1)).alias("timed"))
+    normal = field.groupBy("race_id").agg(F.median("field_ms").alias("normal_ms"))
+    slow = field.join(normal, "race_id").where(
+        (F.col("timed") >= least_drivers) & (F.col("field_ms") >= slowdown * F.col("normal_ms")))
+    # Within a run, lap number and place in the list grow together.
+    place = F.row_number().over(Window.partitionBy("race_id").orderBy("lap"))
+    return (
+        slow.withColumn("run", F.col("lap") - place)
+        .groupBy("race_id", "run")
+        .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"),
+             F.avg(F.col("field_ms") / F.col("normal_ms")).alias("slowdown"))
+        .drop("run")
+    )
+
+
+def reconcile_laps_with_results(results: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Drivers whose timed laps do not match the laps that their result states.
+
+    Covers races with lap times.  Of several results of one driver in a race
+    the latest drop counts, then the lowest result id.
+    """
+    pair = ["race_id", "driver_id"]
+    timed = lap_times.select(*pair, "lap")
+    latest = F.struct(-F.unix_date(F.to_date("file_date")), F.col("result_id"))
+    stated = (
+        results.where(F.col("driver_id").isNotNull())
+        .join(timed.select("race_id").distinct(), "race_id", "left_semi")
+        .groupBy(*pair)
+        .agg(F.min_by("laps", latest).alias("result_laps"))
+    )
+    lap, distance = F.col("lap"), F.greatest(F.coalesce("result_laps", F.lit(0)), F.lit(0))
+    # Without a gap, the nth lap from lap 1 on has number n.
+    nth = F.sum((lap >= 1).cast("int")).over(
+        Window.partitionBy(*pair).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0))
+    counted = timed.join(stated, pair, "full").withColumn("nth", nth).groupBy(*pair, "result_laps").agg(
+        F.count("lap").alias("timed_laps"),
+        F.count_if(lap.between(1, distance)).alias("expected"),
+        F.coalesce(F.min(F.when((lap >= 1) & (lap != F.col("nth")), F.col("nth"))),
+                   F.count_if(lap >= 1) + 1).alias("gap"),
+    )
+    missing = distance - F.col("expected")
+    return counted.select(
+        *pair, "result_laps", "timed_laps", missing.alias("missing_laps"),
+        F.when(missing > 0, F.col("gap")).cast("int").alias("first_missing_lap"),
+        (F.col("timed_laps") - F.col("expected")).alias("extra_laps"),
+    ).where((F.col("missing_laps") > 0) | (F.col("extra_laps") > 0))
+
+
 def driver_race_pace(lap_times: DataFrame) -> DataFrame:
     """Best lap, and mean and spread of clean laps within 107 % of it, per driver and race."""
     laps = lap_times.where(F.col("milliseconds").isNotNull()).select(
@@ -312,24 +369,24 @@ def race_report(races: DataFrame, results: DataFrame, qualifying: DataFrame,
         .groupBy("race_id")
         .agg(F.min_by("driver_id", "qualify_id").alias("pole_driver_id"))
     )
-    fastest = race_best_laps(lap_times).select(
-        "race_id", F.col("holder_driver_id").alias("fastest_lap_driver_id"),
-        F.col("best_ms").alias("fastest_lap_ms"),
-    )
     stops = pit_stops.groupBy("race_id").agg(F.count(F.lit(1)).alias("pit_stops"))
-    led = laps_led(lap_times)
-    base = races.select("race_id", "race_year", "name")
+    # One pass over the laps gives both the fastest lap and the laps led.
+    laps = lap_times.groupBy("race_id", "driver_id").agg(
+        F.min("milliseconds").alias("best"), F.count_if(F.col("position") == 1).alias("led"))
+    by_race = laps.join(winner, "race_id", "left").groupBy("race_id").agg(
+        F.min(F.when(F.col("best").isNotNull(), F.struct("best", "driver_id"))).alias("fastest"),
+        F.max(F.when(F.col("driver_id") == F.col("winner_driver_id"), F.col("led"))).alias("laps_led"),
+    )
     out = (
-        base.join(winner, "race_id", "left")
+        races.select("race_id", "race_year", "name")
+        .join(winner, "race_id", "left")
         .join(pole, "race_id", "left")
-        .join(fastest, "race_id", "left")
+        .join(by_race, "race_id", "left")
         .join(stops, "race_id", "left")
-        .join(led.withColumnRenamed("driver_id", "winner_driver_id"),
-              ["race_id", "winner_driver_id"], "left")
     )
     return out.select(
         "race_id", "race_year", "name", "winner_driver_id", "pole_driver_id",
-        "fastest_lap_driver_id", "fastest_lap_ms",
+        F.col("fastest.driver_id").alias("fastest_lap_driver_id"), F.col("fastest.best").alias("fastest_lap_ms"),
         F.coalesce("pit_stops", F.lit(0)).cast("bigint").alias("pit_stops"),
         F.when(F.col("has_winner"), F.coalesce("laps_led", F.lit(0))).cast("bigint")
         .alias("winner_laps_led"),
@@ -392,6 +449,19 @@ def reliability_by_constructor(results: DataFrame, races: DataFrame) -> DataFram
     )
 
 
+def constructor_reliability_trend(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each team's retirement rate against its season before; an older season does not stand in."""
+    team = Window.partitionBy("constructor_id").orderBy("race_year").rangeBetween(-1, -1)
+    rate = F.col("retirement_rate")
+    return (
+        reliability_by_constructor(results, races)
+        .withColumn("previous_rate", F.first(rate).over(team))
+        .select("race_year", "constructor_id", "retirement_rate", "previous_rate",
+                (rate - F.col("previous_rate")).alias("rate_change"),
+                (rate > F.col("previous_rate")).alias("getting_worse"))
+    )
+
+
 def rolling_form(results: DataFrame, races: DataFrame, window_races: int = 5) -> DataFrame:
     """Points over each driver's current and previous four results.
 
@@ -547,57 +617,63 @@ def constructor_standings_by_round(race_results_df: DataFrame, races: DataFrame)
     return _standings_by_round(race_results_df, races, "team")
 
 
-_CLINCH_SCHEMA = (
-    "race_year INT, champion STRING, clinch_round INT, final_round INT, rounds_left INT, "
-    "champion_points DOUBLE, runner_up_points DOUBLE"
-)
-
-
-def _clinch_in_season(pdf):
-    """First round after which no rival could still reach the eventual champion."""
-    import pandas as pd
-
-    year = int(pdf["race_year"].iloc[0])
-    rounds = sorted(pdf["round"].unique())
-    round_max = pdf.groupby("round")["round_max"].first().reindex(rounds).fillna(0.0)
-    remaining = round_max[::-1].cumsum()[::-1].shift(-1, fill_value=0.0)
-    pts = pdf.pivot_table(index="round", columns="driver_name", values="pts", aggfunc="sum",
-                          fill_value=0.0, dropna=False).reindex(rounds).fillna(0.0).cumsum()
-    final = pts.iloc[-1].sort_values(ascending=False)
-    out = {"race_year": year, "champion": None, "clinch_round": None,
-           "final_round": int(rounds[-1]), "rounds_left": None,
-           "champion_points": float(final.iloc[0]),
-           "runner_up_points": float(final.iloc[1]) if len(final) > 1 else 0.0}
-    if len(final) > 1 and final.iloc[0] == final.iloc[1]:
-        return pd.DataFrame([out])
-    champ = final.index[0]
-    out["champion"] = champ
-    for i, r in enumerate(rounds):
-        row = pts.loc[r]
-        rival = row.drop(champ).max() if len(row) > 1 else 0.0
-        if row[champ] > max(rival, 0.0) + remaining.loc[r]:
-            out["clinch_round"] = int(r)
-            out["rounds_left"] = len(rounds) - i - 1
-            break
-    return pd.DataFrame([out])
-
-
 def championship_clinch_round(race_results_df: DataFrame, races: DataFrame) -> DataFrame:
     """Per season, the round after which the drivers' champion could no longer be caught.
 
-    A rival's ceiling is their points plus the most points still on offer:
-    for every later round, the sum over its races of the most points any
-    result scored there.  Per season the work runs on a table of one row per
-    driver name and round (``applyInPandas`` by season), never on raw rows.
-    Seasons ending in a tie for the lead report no champion.
+    The champion leads by points, then by wins, as in the standings; a season
+    that ends level on both has none.  A rival's ceiling is the most points
+    they have held plus those still on offer: for every later race, the most
+    that any result scored there.  A champion by wins alone is certain after
+    the last round.  Points are added as decimals, so equal totals are equal.
     """
-    rr = race_results_df.join(races.select("race_id", "round"), "race_id").where(
-        F.col("race_year").isNotNull() & F.col("round").isNotNull()
+    rows = cut_lineage(
+        race_results_df.join(races.select("race_id", "round"), "race_id")
+        .where(F.col("race_year").isNotNull() & F.col("round").isNotNull())
+        .select("race_year", "round", "race_id", "driver_name", "position",
+                F.coalesce(F.col("points"), F.lit(0)).cast("decimal(18,4)").alias("points"))
+    )
+    offers = rows.groupBy("race_year", "round", "race_id").agg(F.max("points").alias("most")).groupBy(
+        "race_year", "round").agg(F.sum("most").alias("offer"))
+    so_far = Window.partitionBy("race_year", "driver_name").orderBy("round").rowsBetween(
+        Window.unboundedPreceding, 0)
+    scores = rows.groupBy("race_year", "round", "driver_name").agg(
+        F.sum("points").alias("points"), _wins().alias("wins"),
+    ).select("race_year", "round", "driver_name", F.struct(
+        F.sum("points").over(so_far).alias("points"), F.sum("wins").over(so_far).alias("wins")).alias("score"))
+
+    final = scores.groupBy("race_year", "driver_name").agg(F.max_by("score", "round").alias("score"))
+    leads = F.col("score") == F.col("top")
+    heads = final.join(final.groupBy("race_year").agg(F.max("score").alias("top")), "race_year").groupBy(
+        "race_year", "top").agg(
+        F.count_if(leads).alias("leaders"),
+        F.max(F.when(leads, F.struct("driver_name"))).alias("head"),
+        F.max(F.when(~leads, F.col("score.points"))).alias("behind"),
+    )
+    own = F.col("driver_name").eqNullSafe(F.col("head.driver_name"))
+    by_round = scores.join(heads, "race_year").groupBy("race_year", "round").agg(
+        F.max(F.when(own, F.col("score.points"))).alias("own"),
+        F.max(F.when(~own, F.col("score.points"))).alias("rival"),
+    ).join(offers, ["race_year", "round"])
+    season = Window.partitionBy("race_year").orderBy("round")
+    until = season.rowsBetween(Window.unboundedPreceding, 0)
+    after = season.rowsBetween(1, Window.unboundedFollowing)
+    standing = by_round.select(
+        "race_year", "round", F.count(F.lit(1)).over(after).alias("rounds_left"),
+        (F.coalesce(F.max("own").over(until), F.lit(0)) - F.coalesce(F.max("rival").over(until), F.lit(0)))
+        .alias("lead"),
+        F.coalesce(F.sum("offer").over(after), F.lit(0)).alias("on_offer"),
+    )
+    certain = (F.col("lead") > F.col("on_offer")) | (F.col("rounds_left") == 0)
+    decided = standing.groupBy("race_year").agg(
+        F.max("round").alias("final_round"),
+        F.min(F.when(certain, F.struct("round", "rounds_left"))).alias("clinch"),
+    )
+    sole = F.col("leaders") == 1
+    return heads.join(decided, "race_year").select(
+        "race_year", F.when(sole, F.col("head.driver_name")).alias("champion"),
+        F.when(sole, F.col("clinch.round")).alias("clinch_round"), "final_round",
+        F.when(sole, F.col("clinch.rounds_left")).cast("int").alias("rounds_left"),
+        F.col("top.points").cast("double").alias("champion_points"),
+        F.when(sole, F.coalesce("behind", F.lit(0))).otherwise(F.col("top.points")).cast("double")
+        .alias("runner_up_points"),
     )
-    per_round = rr.groupBy("race_year", "round", "driver_name").agg(
-        F.coalesce(F.sum("points"), F.lit(0.0)).cast("double").alias("pts"))
-    race_max = rr.groupBy("race_year", "round", "race_id").agg(
-        F.coalesce(F.max("points"), F.lit(0.0)).cast("double").alias("m"))
-    round_max = race_max.groupBy("race_year", "round").agg(F.sum("m").alias("round_max"))
-    table = per_round.join(round_max, ["race_year", "round"])
-    return table.groupBy("race_year").applyInPandas(_clinch_in_season, _CLINCH_SCHEMA)

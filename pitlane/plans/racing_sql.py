@@ -305,3 +305,65 @@ FROM pr
 WINDOW w AS (PARTITION BY race_year, team ORDER BY round
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+CONSTRUCTOR_RELIABILITY_TREND_SQL = WITH_PROCESSED + """,
+rates AS (
+  SELECT ra.race_year, r.constructor_id,
+         count(CASE WHEN r.position_text = 'R' THEN 1 END) / count(*) AS retirement_rate
+  FROM p_results r JOIN p_races ra ON r.race_id = ra.race_id
+  WHERE r.constructor_id IS NOT NULL AND ra.race_year IS NOT NULL
+  GROUP BY ra.race_year, r.constructor_id
+)
+SELECT a.race_year, a.constructor_id, a.retirement_rate, b.retirement_rate AS previous_rate,
+       a.retirement_rate - b.retirement_rate AS rate_change,
+       a.retirement_rate > b.retirement_rate AS getting_worse
+FROM rates a LEFT JOIN rates b
+  ON a.constructor_id = b.constructor_id AND b.race_year = a.race_year - 1
+"""
+
+SAFETY_CAR_PERIODS_SQL = WITH_PROCESSED + """,
+field AS (
+  SELECT race_id, lap, median(milliseconds) AS field_ms, count(*) AS timed
+  FROM p_lap_times WHERE milliseconds IS NOT NULL GROUP BY race_id, lap
+),
+normal AS (SELECT race_id, median(field_ms) AS normal_ms FROM field GROUP BY race_id),
+slow AS (
+  SELECT f.race_id, f.lap, f.field_ms / n.normal_ms AS ratio,
+         f.lap - row_number() OVER (PARTITION BY f.race_id ORDER BY f.lap) AS run
+  FROM field f JOIN normal n ON f.race_id = n.race_id
+  WHERE f.timed >= 3 AND f.field_ms >= 1.2 * n.normal_ms
+)
+SELECT race_id, min(lap) AS first_lap, max(lap) AS last_lap, avg(ratio) AS slowdown
+FROM slow GROUP BY race_id, run
+"""
+
+RECONCILE_LAPS_WITH_RESULTS_SQL = WITH_PROCESSED + """,
+stated AS (
+  SELECT race_id, driver_id, laps AS result_laps FROM p_results
+  WHERE driver_id IS NOT NULL AND race_id IN (SELECT race_id FROM p_lap_times)
+  QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC, result_id) = 1
+),
+missing AS (
+  SELECT s.race_id, s.driver_id, count(*) AS missing_laps, min(s.n) AS first_missing_lap
+  FROM (SELECT race_id, driver_id, unnest(range(1, result_laps + 1)) AS n FROM stated
+        WHERE result_laps > 0) s
+  LEFT JOIN p_lap_times l ON l.race_id = s.race_id AND l.driver_id = s.driver_id AND l.lap = s.n
+  WHERE l.lap IS NULL
+  GROUP BY s.race_id, s.driver_id
+),
+timed AS (
+  SELECT l.race_id, l.driver_id, count(*) AS timed_laps,
+         count(CASE WHEN l.lap < 1 OR l.lap > coalesce(s.result_laps, 0) THEN 1 END) AS extra_laps
+  FROM p_lap_times l LEFT JOIN stated s ON l.race_id = s.race_id AND l.driver_id = s.driver_id
+  GROUP BY l.race_id, l.driver_id
+),
+pairs AS (SELECT race_id, driver_id FROM stated UNION SELECT race_id, driver_id FROM timed)
+SELECT p.race_id, p.driver_id, s.result_laps, coalesce(t.timed_laps, 0) AS timed_laps,
+       coalesce(m.missing_laps, 0) AS missing_laps, m.first_missing_lap,
+       coalesce(t.extra_laps, 0) AS extra_laps
+FROM pairs p
+LEFT JOIN stated s ON p.race_id = s.race_id AND p.driver_id = s.driver_id
+LEFT JOIN timed t ON p.race_id = t.race_id AND p.driver_id = t.driver_id
+LEFT JOIN missing m ON p.race_id = m.race_id AND p.driver_id = m.driver_id
+WHERE coalesce(m.missing_laps, 0) > 0 OR coalesce(t.extra_laps, 0) > 0
+"""

@@ -17,8 +17,9 @@ merge is built from public DataFrame operations:
 
 Step 5 is not atomic.  A staging folder that was fully written survives a
 crash, and the next merge into the table finishes it first, so an
-interrupted merge ends as if it had completed.  One writer per table is
-assumed.
+interrupted merge ends as if it had completed.  A merge removes only its own
+staging; the folder of an interrupted one stays, marked ``_APPLIED``.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.sources.files import delete_path, list_dirs, modified, path_exists
+from pitlane.sources.files import create_file, delete_path, list_dirs, modified, path_exists
 
 RACE_BUCKET = "race_bucket"
 # Races per storage partition of the race-keyed tables.  A partition column
@@ -49,6 +50,7 @@ class MergeReport:
     created: bool
     rows_in_batch: int
     partitions_rewritten: int
+    partitions: tuple = ()
 
 
 def with_race_bucket(df: DataFrame, width: int = DEFAULT_RACE_BUCKET_WIDTH) -> DataFrame:
@@ -167,11 +169,14 @@ def recover_pending_merge(spark: SparkSession, path: str, partition_by: str | No
     done = False
     for txn in sorted(list_dirs(spark, root)):
         merged = f"{root}/{txn}/merged"
+        mark = f"{root}/{txn}/_APPLIED"
         staged = modified(spark, f"{merged}/_SUCCESS")
-        if staged and staged >= modified(spark, f"{path}/_SUCCESS"):
+        if not staged or path_exists(spark, mark):
+            continue
+        if staged >= modified(spark, f"{path}/_SUCCESS"):
             _finish_staged(spark, merged, path, partition_by)
             done = True
-        delete_path(spark, f"{root}/{txn}")
+        create_file(spark, mark)
     return done
 
 
@@ -246,12 +251,11 @@ def _merge_staged(spark, batch, path, keys, partition_by, null_safe_keys, replac
     if replace_scope:
         # The batch is the complete new content of its partitions: swap them in.
         _finish_staged(spark, f"{txn_root}/batch", path, partition_by)
-        return MergeReport(path, False, rows, len(touched))
-    else:
-        batch_keys = staged.select(*keys)
-        kept = target.join(batch_keys, _key_condition(target, batch_keys, keys, null_safe_keys),
-                           "left_anti")
-        merged = kept.unionByName(staged)
+        return MergeReport(path, False, rows, len(touched), tuple(touched))
+    batch_keys = staged.select(*keys)
+    kept = target.join(batch_keys, _key_condition(target, batch_keys, keys, null_safe_keys),
+                       "left_anti")
+    merged = kept.unionByName(staged)
     merged.write.mode("overwrite").parquet(f"{txn_root}/merged")
     _finish_staged(spark, f"{txn_root}/merged", path, partition_by)
     return MergeReport(path, False, rows, len(touched))

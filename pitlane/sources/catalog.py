@@ -1,7 +1,8 @@
 """Catalog tables: external tables over raw files, and names for written tables.
 
 Uses the session catalog through Spark SQL and ``spark.catalog``; names are
-two-part (``database.table``).  Dropping a name never touches its files.
+two-part (``database.table``).  Dropping a name never touches its files: a
+managed table, whose files would go with its name, is refused.
 """
 
 from __future__ import annotations
@@ -23,15 +24,27 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def reset_layer(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Drop a layer's database with its table names and create it again."""
-    spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+    """Leave a layer's database without table names, and create it if it is missing."""
     ensure_database(spark, database, location)
+    tables = [t for t in spark.catalog.listTables(database) if not t.isTemporary]
+    if managed := [t.name for t in tables if t.tableType == "MANAGED"]:
+        raise ValueError(f"{database} holds managed tables, which would lose their files: {managed}")
+    for table in tables:
+        drop_name(spark, f"`{database}`.`{table.name}`")
+
+
+def drop_name(spark: SparkSession, name: str) -> None:
+    """Forget a table's name, if there is one; its files stay."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table and would lose its files")
+        spark.sql(f"DROP TABLE {name}")
 
 
 def external_table(spark: SparkSession, name: str, path: str, fmt: str,
                    schema: StructType | str, **options) -> DataFrame:
     """Declare (or re-declare) ``name`` over files at ``path`` read with ``schema``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_name(spark, name)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
@@ -70,7 +83,7 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
     Returns False (and registers nothing) while the table holds no data file
     to take a schema from.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_name(spark, name)
     try:
         spark.catalog.createTable(name, path=path, source="parquet")
     except AnalysisException:

@@ -36,3 +36,9 @@ def modified(spark: SparkSession, path: str) -> int:
     """When a file was last written, in milliseconds; 0 if there is none."""
     fs, hpath = _fs_and_path(spark, path)
     return fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else 0
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Write an empty file, used as a mark."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()

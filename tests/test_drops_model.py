@@ -106,6 +106,11 @@ def test_interrupted_merge_is_finished_by_the_next_one(spark, scratch):
     merge_into(spark, spark.createDataFrame([(3, "c")], schema), path, ["k"])
     got = {r["k"]: r["v"] for r in read_table(spark, path).collect()}
     assert got == {1: "a", 2: "b", 3: "c"}
+    # It is finished once: a later merge does not bring its rows back.
+    merge_into(spark, spark.createDataFrame([(2, "B")], schema), path, ["k"])
+    merge_into(spark, spark.createDataFrame([(4, "d")], schema), path, ["k"])
+    got = {r["k"]: r["v"] for r in read_table(spark, path).collect()}
+    assert got == {1: "a", 2: "B", 3: "c", 4: "d"}
 
 
 def test_disjoint_drops_equal_one_full_load(spark, scratch):
