@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.llm.skew import spread_join
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -97,7 +99,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, window: in
     found = covered.join(matched, ["key1", "key2"])
 
     rows = documents.select(documents[id_column].alias("id"), *key, F.size(_words(text)).cast("long").alias("n_words"))
-    return rows.join(found, ["key1", "key2"], "left").select(
+    return spread_join(rows, found, ["key1", "key2"], "id").select(
         F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
 
