@@ -1,11 +1,10 @@
-"""Removal of word passages that occur earlier in the corpus, by prefix-partitioned suffix trees.
+"""Removal of word passages that occur earlier in the corpus, by hashes of prefix-partitioned windows.
 
 Every word of the corpus begins a suffix.  Suffixes are split by a prefix of
 variable length: a first word that begins too many suffixes is extended by the
-next word, and so on, until each group fits into a task's memory.  A group's
-suffixes, in order of their edge labels, are the leaves of its subtree.
-Internal nodes at the depth of a passage or below are the repeats, and of
-their leaves all but the first begin a passage that occurred before.
+next word, and so on, until each group fits into a task's memory.  In a group
+the hashes of whole passages are compared, and of the suffixes with equal
+hashes all but the first begin a passage that occurred before.
 """
 
 from __future__ import annotations
@@ -33,10 +32,8 @@ class _Suffixes:
         self.window = window
 
     def labels(self) -> np.ndarray:
-        """The first half of a passage in the upper 32 bits and the second half in the lower ones."""
-        half = self.begin + self.window // 2
-        upper = span_hashes(self.words, self.begin, half)
-        return (upper & np.uint64(0xFFFFFFFF00000000)) | (span_hashes(self.words, half, self.begin + self.window) >> np.uint64(32))
+        """One hash over each whole passage, so that passages with a shared part differ in all 64 bits."""
+        return span_hashes(self.words, self.begin, self.begin + self.window)
 
     def groups(self, crowded: list[np.ndarray], count: int) -> np.ndarray:
         """Group of every suffix: its shortest prefix that is not crowded, spread over ``count`` groups."""
@@ -76,7 +73,7 @@ def _crowded_prefixes(rows: DataFrame, window: int, group_size: int) -> tuple[li
 
 
 def _repeated(labels: np.ndarray, _: np.ndarray) -> np.ndarray:
-    """Leaves below a deep internal node of the subtree, but for the first leaf of each."""
+    """Suffixes whose passage begins another suffix before them."""
     return ~blocks.first_of_each(labels)
 
 
@@ -87,10 +84,11 @@ def remove_repeated_passages(documents: DataFrame, *, window: int = 20, group_si
     Earlier means in a document with a smaller id, or further ahead in the
     same one; passages are judged in the texts as they were.  Within a block of
     documents a repeat is sent once, so a passage that a third of all
-    documents share adds one leaf for each block to its subtree.
+    documents share adds one hash for each block to its group.
 
-    A suffix is known by 64 bits of its passage: among n different passages
-    about n * n / 2**65 are wrongly taken for a repeat.
+    A suffix is known by 64 bits of its passage: among n different passages,
+    whether or not they share words, at most about n * n / 2**65 are wrongly
+    taken for a repeat.
 
     NULL and empty texts have no words.  Documents with a NULL id count as the
     last ones, and of rows with the same id the first in order of text comes

@@ -35,6 +35,13 @@ def test_repeated_passages(documents):
     same(remove_repeated_passages(documents, group_size=300).collect(), want)
 
 
+def test_passages_with_a_shared_half_stay_apart(spark):
+    # Every passage has "a" as one half, so 32 bits for the other one would confuse about twenty of them.
+    text = " ".join(f"a {i}" for i in range(300_000))
+    left = remove_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), window=2)
+    assert left.select("n_words", "n_removed").first() == (600_000, 0)
+
+
 def test_repeated_bytes(documents):
     seen, want = set(), []
     for i, text in in_order(documents):
