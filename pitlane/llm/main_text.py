@@ -29,6 +29,8 @@ _ASIDE_NAMES = re.compile(
     r"|comments?|commentlist|disqus|respond|replies|discussion|sidebar|related|recommended|share|sharing|social|newsletter|subscribe|signup"
     r"|breadcrumbs?|nav|navbar|navigation|menu|footer|header|masthead|topbar|pagination|pager|widget)(?:[-_]|\Z)", re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|(?<![\w-])(hidden)(?![\w-])", re.I)
+# Elements that are a menu if most of their text is links.
+_GROUPS = frozenset("ul ol div section table".split())
 # An opening tag ends these open elements, up to the nearest of the elements after them.
 _BLOCKS = "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul"
 _ENDS = {tag: ({"p"}, {"article", "div", "section", "main", "td", "th", "li", "blockquote", "body", "aside"}) for tag in _BLOCKS.split()} | {
@@ -116,6 +118,15 @@ def _measure(nodes: list[_Node]) -> None:
             node.density = c / t * math.log(max(1.0, c / max(1, lc) * t / lt) + 1e-9) / max(1e-9, math.log(base + 1))
 
 
+def _below(nodes: list[_Node], tops: list[_Node]) -> set[int]:
+    """The ids of some nodes and of all nodes below them."""
+    out = {id(node) for node in tops}
+    for node in nodes:
+        if id(node.parent) in out:
+            out.add(id(node))
+    return out
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by single spaces; empty if there is none."""
     if not page:
@@ -135,13 +146,16 @@ def main_text(page: str | None) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     root = next((n for n in reversed(path[:-1]) if n.density >= body.density), body)
+    # Lists of links are menus around an article, but sources or names within it.
+    articles = _below(nodes, [n for n in nodes if n.tag == "article" and not n.aside])
+    mixed = root is body or id(root) not in articles and not articles.isdisjoint(_below(nodes, [root]))
     out, stack = [], [root]
     while stack:
         part = stack.pop()
         if isinstance(part, str):
             out.append(part)
-        elif part.aside or part is not root and part.tag in ("ul", "ol", "div", "section", "table") and 2 * part.link_chars > part.chars:
-            out.append(" ")  # other content, and lists of links
+        elif part.aside or mixed and part is not root and id(part) not in articles and part.tag in _GROUPS and 2 * part.link_chars > part.chars:
+            out.append(" ")
         else:
             edge = [] if part.tag in _INLINE else [" "]
             stack += edge + part.parts[::-1] + edge
@@ -154,7 +168,8 @@ def extract_main_text(pages: DataFrame, *, keys: tuple[str, ...] = ("page_id", "
     For every node of a page's tree the density is its characters per tag,
     adjusted for the share of link text.  The node whose children's densities
     have the largest sum lies in the article; the article is the highest
-    node above it that is at least as dense as the whole body.
+    node above it that is at least as dense as the whole body.  Blocks that
+    are mostly links are left out around an article, but kept within it.
 
     Pages are independent, so nothing is shuffled.  A NULL or empty page has
     an empty text.  Repeated pages and NULL keys are kept; other columns are

@@ -75,6 +75,18 @@ def test_main_text(spark):
     same(extract_main_text(pages).collect(), [(1, "u", want, len(want)), (None, None, "", 0), (1, "u", want, len(want))])
 
 
+def test_link_rich_blocks_of_an_article_stay():
+    prose = "<p>" + "A sentence of the article that is long enough to read. " * 5 + "</p>"
+    links = '<ul><li><a href="/a">First source</a><li><a href="/b">Second source</a></ul><div><a href="/c">A paragraph of links</a></div>'
+    table = '<table><tr><td><a href="/d">Ann</a><td><a href="/e">Bee</a></table>'
+    menu = '<ul><li><a href="/f">Home</a><li><a href="/g">Shop</a></ul>'
+    want = " ".join(["A sentence of the article that is long enough to read."] * 5) + " First source Second source A paragraph of links Ann Bee"
+    for page in (f"<article>{prose}{links}{table}</article>", f"<div>{prose}{links}{table}</div>"):
+        assert main_text(f"<body>{menu}{page}{menu}</body>") == want
+        assert main_text(f"<body>{menu}<main>{menu}{page}</main></body>").endswith(want)
+    assert main_text(f"<body><main>{menu}<article>{prose}{links}{table}</article>{menu}</main></body>") == want
+
+
 def test_quality_measures(documents):
     want = []
     for key, text in in_order(documents):
