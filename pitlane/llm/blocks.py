@@ -8,23 +8,91 @@ positions nor document ids travel.
 
 from __future__ import annotations
 
+import os
+from bisect import bisect_right
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_DOCUMENTS = 256
 
 
+def _first_ids(batches):
+    """Of ascending ids and their numbers of rows, those that begin a block; NULL and ids with many rows do not share one."""
+    held = 0
+    alone = True
+    for batch in batches:
+        begins = []
+        for key, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            many = key is None or n > BLOCK_DOCUMENTS
+            begins.append(alone or many or held + n > BLOCK_DOCUMENTS)
+            held = n if begins[-1] else held + n
+            alone = many
+        yield batch.filter(pa.array(begins, pa.bool_()))
+
+
+def _first_texts(batches):
+    """Of rows in order of id and text, the shortest heads of texts that part the rows of one id into blocks."""
+    last, before, held = None, "", 0
+    for batch in batches:
+        ids, heads = [], []
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py()
+            if key != last or not held:
+                last, held = key, 0
+            elif held >= BLOCK_DOCUMENTS and text != before:
+                ids.append(key)
+                heads.append(text[: len(os.path.commonprefix((before, text))) + 1])
+                held = 0
+            before, held = text, held + 1
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(heads, pa.string())], ["id", "head"])
+
+
 def in_blocks(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Columns ``id``, ``text`` and ``block``: blocks ascend with the ids, and NULL ids come last."""
+    """Columns ``id``, ``text`` and ``block``: blocks ascend with the ids, and NULL ids come last.
+
+    Blocks hold about ``BLOCK_DOCUMENTS`` rows however the ids are spread.  Many
+    rows with one id or without any are parted in order of their texts; only
+    exact copies of a row always share a block.  One id and a few heads of
+    texts for each block go to the driver.
+    """
     rows = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].cast("string").alias("text"))
-    low, high, count = rows.agg(F.min("id"), F.max("id"), F.count("id")).first()
-    width = max(1, BLOCK_DOCUMENTS * ((high or 0) - (low or 0) + 1) // max(1, count))
-    block = F.floor((F.col("id") - (low or 0)) / F.lit(width)).cast("long")
-    return rows.withColumn("block", F.coalesce(block, F.lit(1 << 62)))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.repartitionByRange(parts, "id").sortWithinPartitions("id").mapInArrow(_first_ids, "id long, n long").toArrow()
+    starts = found.filter(pc.is_valid(found.column("id"))).sort_by("id").column("id").to_numpy()
+    heads: dict[int | None, list[str]] = {}
+    if pc.any(pc.greater(found.column("n"), BLOCK_DOCUMENTS)).as_py():
+        many = counted.where(F.col("n") > BLOCK_DOCUMENTS).select(F.col("id").alias("many"))
+        text = rows.join(F.broadcast(many), F.col("id").eqNullSafe(F.col("many")), "left_semi").select("id", F.coalesce("text", F.lit("")).alias("text"))
+        # Heads of texts are enough to deal them out, and keep the sample for it small.
+        dealt = text.repartitionByRange(parts, "id", F.substring("text", 1, 64)).sortWithinPartitions("id", "text")
+        for row in dealt.mapInArrow(_first_texts, "id long, head string").toArrow().to_pylist():
+            heads.setdefault(row["id"], []).append(row["head"])
+        for own in heads.values():
+            own.sort()
+    # Each id that begins a block moves the later ones up by the blocks that its rows are parted into.
+    more = np.array([len(heads.get(i, ())) for i in starts.tolist()], np.int64)
+    numbers = np.arange(len(starts) + 1) + np.concatenate(([0], np.cumsum(more)))
+
+    def place(batches):
+        for batch in batches:
+            ids = batch.column(0)
+            at = np.searchsorted(starts, ids.fill_null(0).to_numpy(zero_copy_only=False), "right") - 1
+            missing = ids.is_null().to_numpy(zero_copy_only=False)
+            at[missing] = len(starts)
+            block = numbers[at]
+            if heads:
+                parted = np.append(more > 0, None in heads)[at]
+                for k in np.flatnonzero(parted):
+                    block[k] += bisect_right(heads[ids[k].as_py()], batch.column(1)[k].as_py() or "")
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block, pa.int64())], ["id", "text", "block"])
+
+    return rows.mapInArrow(place, "id long, text string, block long")
 
 
 def ordered(table: pa.Table) -> pa.Table:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from rows import WORD, in_order, same
 
+from pitlane.llm import blocks
 from pitlane.llm.contamination import find_contamination
 from pitlane.llm.near_duplicates import near_duplicate_classes
 from pitlane.llm.repeated_bytes import remove_repeated_bytes
@@ -42,6 +43,18 @@ def test_passages_with_a_shared_half_stay_apart(spark):
     assert left.select("n_words", "n_removed").first() == (600_000, 0)
 
 
+def test_blocks_stay_small_however_ids_are_spread(spark):
+    rows = [(i, f"text {i}") for i in range(3000)] + [(10**12 + i, "far away") for i in range(5)] + [(-(2**63), "first")]
+    rows += [(1500, f"same id {i % 900}") for i in range(1800)] + [(None, f"no id {i}") for i in range(1500)] + [(None, None)]
+    placed = blocks.in_blocks(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "doc_id", "text").collect()
+    assert len(placed) == len(rows)
+    assert max(Counter(r.block for r in placed).values()) <= 2 * blocks.BLOCK_DOCUMENTS
+    placed.sort(key=lambda r: (r.id is None, r.id or 0, r.text or ""))
+    order = [r.block for r in placed]
+    assert order == sorted(order)
+    assert len({(r.id, r.text, r.block) for r in placed}) == len({(r.id, r.text) for r in placed})
+
+
 def test_repeated_bytes(documents):
     seen, want = set(), []
     for i, text in in_order(documents):
