@@ -122,7 +122,7 @@ ANSWERS = "block long, group long, flags binary"
 def judged(asked: DataFrame, judge: Callable[[np.ndarray, np.ndarray], np.ndarray], dtype) -> DataFrame:
     """Apply ``judge`` to the keys of every group, those of earlier blocks first.
 
-    ``judge`` takes the keys and their blocks and gives one flag for each; blocks without a raised flag get no answer.
+    ``judge`` takes the keys and their blocks and gives one flag, or a row of flags, for each; blocks without a raised flag get no answer.
     """
 
     def answer(table: pa.Table) -> pa.Table:
@@ -141,15 +141,15 @@ def judged(asked: DataFrame, judge: Callable[[np.ndarray, np.ndarray], np.ndarra
     return asked.groupBy("group").applyInArrow(answer, ANSWERS)
 
 
-def flagged(answers: pa.Table, groups: np.ndarray) -> np.ndarray:
-    """The answers to a block's questions, in the order of its keys."""
-    out = np.zeros(len(groups), bool)
+def flagged(answers: pa.Table, groups: np.ndarray, width: int = 1) -> np.ndarray:
+    """The answers to a block's questions, in the order of its keys; rows of ``width`` flags if there are several."""
+    out = np.zeros((len(groups), width), bool)
     order = np.argsort(groups, kind="stable")
     of = groups[order]
     for group, flags in zip(answers.column("group").to_pylist(), answers.column("flags").to_pylist()):
         a, b = np.searchsorted(of, [group, group + 1])
-        out[order[a:b]] = np.unpackbits(np.frombuffer(flags, np.uint8), count=b - a)
-    return out
+        out[order[a:b]] = np.unpackbits(np.frombuffer(flags, np.uint8), count=(b - a) * width).reshape(-1, width)
+    return out if width > 1 else out[:, 0]
 
 
 def first_of_each(keys: np.ndarray) -> np.ndarray:

@@ -4,7 +4,9 @@ Of every window of ``window`` bytes the least hash of its k-grams is its
 anchor.  Equal windows have equal anchors, so only windows whose anchor occurs
 again can be repeats.  Those with one anchor in common form a piece of text;
 all pieces of an anchor meet in one shard, whose suffixes are sorted.
-Neighbours that share a whole window are repeats of each other.
+Neighbours that share a whole window are repeats of each other.  An anchor of
+very many blocks would fill its shard with text, so its windows are dealt out
+one by one and compared by their hashes.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pitlane.llm.ragged import gather, span_hashes, text_bytes
 from pitlane.llm.suffix_order import common_prefixes, suffix_order
 
 GRAM = 32
+# Anchors of more blocks than this have their windows dealt out one by one.
+MOST_BLOCKS = 64
 
 
 def _running_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,9 +67,16 @@ class _Pieces:
         return span_hashes(self.data, self.first, self.last + self.window - 1) + (self.anchor - self.first).astype(np.uint64)
 
 
+    def windows(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of all windows of some pieces."""
+        begin = gather(self.first[which], (self.last - self.first)[which])
+        return begin, span_hashes(self.data, begin, begin + self.window)
+
+
 def _again(keys: np.ndarray, _: np.ndarray) -> np.ndarray:
+    """Whether several blocks have an anchor, and whether very many have it."""
     _, code, n = np.unique(keys, return_inverse=True, return_counts=True)
-    return n[code] > 1
+    return np.stack((n[code] > 1, n[code] > MOST_BLOCKS), 1)
 
 
 def _shard_repeats(text: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray:
@@ -104,7 +115,9 @@ def remove_repeated_bytes(documents: DataFrame, *, window: int = 100, shard_anch
     Earlier means in a document with a smaller id, or further ahead in the
     same one; strings never cross documents and are judged in the texts as
     they were.  Equal pieces are sent once by each block, so text that a third
-    of all documents share adds one piece for each block to its shard.
+    of all documents share adds one piece for each block to its shard.  Windows
+    around such text are known by 64 bits: among n different ones at most about
+    n * n / 2**65 are wrongly taken for a repeat.
 
     NULL and empty texts have no bytes.  Documents with a NULL id count as the
     last ones, and of rows with the same id the first in order of text comes
@@ -128,35 +141,49 @@ def remove_repeated_bytes(documents: DataFrame, *, window: int = 100, shard_anch
         new = blocks.first_of_each(own.keys)
         return blocks.questions(table.column("block")[0].as_py(), shard[new], own.keys[new])
 
-    def candidates(table: pa.Table, answers: pa.Table) -> tuple[_Pieces, np.ndarray, np.ndarray, np.ndarray]:
-        """The block's pieces, which of them must be looked at, which are copies within the block, and their shards."""
+    def candidates(table: pa.Table, answers: pa.Table) -> tuple[_Pieces, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The block's pieces, which to sort, which to deal out by window, which are copies within the block, and their shards."""
         own, shard = pieces(table)
         new = blocks.first_of_each(own.keys)
-        elsewhere = np.zeros(len(new), bool)
-        elsewhere[new] = blocks.flagged(answers, shard[new])
+        elsewhere, common = np.zeros((2, len(new)), bool)
+        elsewhere[new], common[new] = blocks.flagged(answers, shard[new], 2).T
         _, code = np.unique(own.keys, return_inverse=True)
         open_ = (np.bincount(code, minlength=1)[code] > 1) | (np.bincount(code, elsewhere, minlength=1)[code] > 0) if len(code) else new
+        common = np.bincount(code, common, minlength=1)[code] > 0 if len(code) else common
         copy = ~blocks.first_of_each(own.same())
-        return own, open_ & ~copy, copy, shard
+        return own, open_ & ~common & ~copy, common & ~copy, copy, shard
+
+    def window_groups(hashes: np.ndarray) -> np.ndarray:
+        """Groups of single windows, numbered after the shards."""
+        return shards + (hashes % np.uint64(shards)).astype(np.int64)
 
     def ask_pieces(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table([[], [], [], []], schema=pa.schema(sent))
         block = table.column("block")[0].as_py()
-        own, asked, _, shard = candidates(blocks.ordered(table), answers)
+        own, asked, common, _, shard = candidates(blocks.ordered(table), answers)
         which = np.flatnonzero(asked)
         which = which[np.argsort(shard[which], kind="stable")]
         size = own.last[which] - own.first[which] + window - 1
         cuts = np.flatnonzero(np.diff(shard[which], prepend=-1, append=-1))
         texts = [own.data[gather(own.first[which[a:b]], size[a:b])].tobytes() for a, b in zip(cuts, cuts[1:])]
         sizes = [size[a:b].astype(np.uint16).tobytes() for a, b in zip(cuts, cuts[1:])]
-        return pa.table([pa.array(shard[which[cuts[:-1]]]), pa.array(np.full(len(texts), block)), pa.array(sizes, pa.binary()), pa.array(texts, pa.binary())],
-                        schema=pa.schema(sent))
+        pieces_sent = pa.table([pa.array(shard[which[cuts[:-1]]]), pa.array(np.full(len(texts), block)), pa.array(sizes, pa.binary()),
+                                pa.array(texts, pa.binary())], schema=pa.schema(sent))
+        hashes = np.unique(own.windows(common)[1])
+        single = blocks.questions(block, window_groups(hashes), hashes)
+        none = pa.nulls(single.num_rows, pa.binary())
+        return pa.concat_tables([pieces_sent, pa.table([single["group"], single["block"], none, single["keys"]], schema=pa.schema(sent))])
 
     sent = [("group", pa.int64()), ("block", pa.int64()), ("sizes", pa.binary()), ("texts", pa.binary())]
 
     def sort_shard(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
+        if table.column("group")[0].as_py() >= shards:
+            hashes = [np.frombuffer(t.as_buffer(), np.uint64) for t in blocks.column(table, "texts")]
+            flags = ~blocks.first_of_each(np.concatenate(hashes))
+            parts = [np.packbits(f).tobytes() for f in np.split(flags, np.cumsum([len(h) for h in hashes])[:-1])]
+            return pa.table([table.column("block"), table.column("group"), pa.array(parts, pa.binary())], ["block", "group", "flags"])
         sizes = [np.frombuffer(s.as_buffer(), np.uint16).astype(np.int64) for s in blocks.column(table, "sizes")]
         text = np.concatenate([np.frombuffer(t.as_buffer(), np.uint8) for t in blocks.column(table, "texts")])
         flags = _shard_repeats(text, np.concatenate(sizes), window)
@@ -167,12 +194,15 @@ def remove_repeated_bytes(documents: DataFrame, *, window: int = 100, shard_anch
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = blocks.ordered(table)
         kinds = blocks.column(answers, "kind").to_numpy(zero_copy_only=False)
-        own, asked, copy, shard = candidates(table, answers.filter(pa.array(kinds == 0)))
+        own, asked, common, copy, shard = candidates(table, answers.filter(pa.array(kinds == 0)))
         second = answers.filter(pa.array(kinds == 1))
         which = np.flatnonzero(asked)
         windows = own.last[which] - own.first[which]
         repeated = blocks.flagged(second, np.repeat(shard[which], windows))
-        begin = np.concatenate((gather(own.first[which], windows)[repeated], gather(own.first[copy], (own.last - own.first)[copy])))
+        single, hashes = own.windows(common)
+        known, code = np.unique(hashes, return_inverse=True)
+        earlier = blocks.flagged(second, window_groups(known))[code] | ~blocks.first_of_each(hashes)
+        begin = np.concatenate((gather(own.first[which], windows)[repeated], single[earlier], gather(own.first[copy], (own.last - own.first)[copy])))
         gone = blocks.covered(begin, window, len(own.data))
         edges = np.diff(np.concatenate(([0], gone.astype(np.int8)))) > 0
         edges[own.starts[:-1][own.starts[:-1] < len(gone)]] |= gone[own.starts[:-1][own.starts[:-1] < len(gone)]]

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from rows import WORD, in_order, same
 
-from pitlane.llm import blocks
+from pitlane.llm import blocks, repeated_bytes
 from pitlane.llm.contamination import find_contamination
 from pitlane.llm.near_duplicates import near_duplicate_classes
 from pitlane.llm.repeated_bytes import remove_repeated_bytes
@@ -68,6 +68,27 @@ def test_repeated_bytes(documents):
     same([r[:4] for r in remove_repeated_bytes(documents, shard_anchors=50).collect()], [w[:4] for w in want])
 
 
+def test_a_common_passage_does_not_fill_one_shard(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    passage = "".join(rng.choice(list("abcdefgh "), 150))
+    sides = ["".join(rng.choice(list("klmnopqrst"), 160)) for _ in range(18_000)]
+    seen, want = set(), []
+    for i, side in enumerate(sides):
+        heads, tails = [("head", side[80 - k : 80]) for k in range(80)], [("tail", side[80 : 80 + k]) for k in range(80)]
+        more = [max((k for k in range(1, 12) if own[k] in seen), default=0) for own in (heads, tails)]
+        want.append((i, 310, 150 + sum(more) if i else 0, int(i > 0)))
+        seen.update(heads[:12] + tails[:12])
+    sort = repeated_bytes._shard_repeats
+
+    def bounded(text, sizes, window):
+        assert len(text) < 500_000
+        return sort(text, sizes, window)
+
+    monkeypatch.setattr(repeated_bytes, "_shard_repeats", bounded)
+    frame = spark.createDataFrame([(i, s[:80] + passage + s[80:]) for i, s in enumerate(sides)], "doc_id long, text string")
+    same([r[:4] for r in remove_repeated_bytes(frame).collect()], want)
+
+
 def test_suffix_order():
     rng = np.random.default_rng(1)
     for n in (0, 1, 2, 5, 50, 300):
