@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import contamination, main_text, near_duplicates, packing, personal_data, quality, repeated_bytes, repeated_passages, token_counts, token_files
+from pitlane.llm import collocations, contamination, main_text, near_duplicates, packing, personal_data, quality, repeated_bytes, repeated_passages, token_counts, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +92,8 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
     left = repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
