@@ -5,12 +5,16 @@ Layout under a store root::
     processed/<feed>/          Parquet, facts partitioned by race_bucket
     presentation/<mart>/       Parquet, partitioned by race_year
     quarantine/<feed>/         set-aside rows, partitioned by file_date and reason
-    _ledger/                   which drops each job applied
+    undone/<file_date>/        what taking a drop back changed
+    _ledger/                   which drops each job applied, and what became of their rows
+    _files/                    which text files the keyed loads have read
     _staging/                  transient, removed after each step
 
 ``ingest_drops`` is the weekly load of one feed: one dated drop, or a
-backlog of them applied together.  Drops that are already in the ledger are
-skipped, so re-running a drop changes nothing.
+backlog of them applied together.  A drop is loaded when one of its files is
+new or has changed, so re-running a load changes nothing, and a file that
+arrives late is loaded once.  The order of arrival does not matter: a key
+shows its row of the latest drop that has it.
 """
 
 from __future__ import annotations
@@ -18,12 +22,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.feeds import FEEDS, feed
+from pitlane.feeds import FEEDS, FeedSpec, feed
 from pitlane.functions.scalars import nulls_last_order
 from pitlane.operators.drops import (
     drop_rows,
@@ -33,7 +38,7 @@ from pitlane.operators.drops import (
     to_processed,
 )
 from pitlane.plans import marts
-from pitlane.sinks.ledger import applied_drops, record_drops
+from pitlane.sinks.ledger import applied_drops, drop_outcomes, drop_records, new_files, record_drops, record_files
 from pitlane.sinks.writers import (
     DEFAULT_RACE_BUCKET_WIDTH,
     RACE_BUCKET,
@@ -42,6 +47,8 @@ from pitlane.sinks.writers import (
     read_table,
     read_table_or_empty,
     remove_partitions,
+    rewrite_rows,
+    scoped_target,
     table_exists,
     with_race_bucket,
     write_append,
@@ -54,8 +61,8 @@ from pitlane.sources.catalog import (
     ensure_database,
     register_table,
 )
-from pitlane.sources.files import delete_path
-from pitlane.sources.readers import list_drops, read_drops
+from pitlane.sources.files import delete_path, path_exists
+from pitlane.sources.readers import list_drops, list_files, read_drops
 
 
 @dataclass
@@ -78,6 +85,10 @@ class Store:
     def ledger(self) -> str:
         return f"{self.root}/_ledger"
 
+    @property
+    def files(self) -> str:
+        return f"{self.root}/_files"
+
     def staging(self, label: str) -> str:
         return f"{self.root}/_staging/{label}/{uuid.uuid4().hex}"
 
@@ -88,6 +99,7 @@ class IngestReport:
     drops: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
     rejected: list[str] = field(default_factory=list)
+    counts: dict[str, tuple[int, ...]] = field(default_factory=dict)
     merge: MergeReport | None = None
 
 
@@ -97,38 +109,47 @@ def _partition_column(spec) -> str | None:
 
 def ingest_drops(spark: SparkSession, feed_name: str, raw_root: str, store: Store,
                  data_source: str, file_dates: Iterable[str] | None = None,
-                 force: bool = False, register: bool = True) -> IngestReport:
+                 force: bool = False, register: bool = True, run: str | None = None) -> IngestReport:
     """Apply dated drops of one feed to its processed table by keyed upsert.
 
     Per drop, NULL-key rows and every row of a drop holding conflicting keys
-    are written to quarantine; the rest replace stored rows of their keys.
-    Several drops are applied as one merge whose result equals applying them
-    one at a time in date order.  Drops in the ledger are skipped unless
-    ``force`` is set.
+    are written to quarantine; the rest replace stored rows of their keys,
+    unless those came with a later drop.  Several drops are applied as one
+    merge whose result equals applying them one at a time in date order.
+
+    Only drops with a file that is new or changed are read, unless ``force``
+    is set.  They are read whole, and rows that an earlier version of the drop
+    had brought are taken back first.  ``run`` marks the load in the ledger.
     """
     spec = feed(feed_name)
     job = f"ingest_{spec.name}"
     wanted = sorted(set(file_dates)) if file_dates is not None else list_drops(spark, raw_root)
-    done = set() if force else applied_drops(spark, store.ledger, job)
-    pending = [d for d in wanted if d not in done]
-    report = IngestReport(spec.name, drops=pending, skipped=[d for d in wanted if d in done])
+    found = list_files(spark, spec, raw_root, wanted)
+    if found is None:
+        return IngestReport(spec.name, skipped=wanted)
+    # The files as they are now; one that changes from here on is loaded again next time.
+    # A list of files is no larger than what Spark keeps to plan the scan of them.
+    files = (found if force else new_files(found, store.files, job)).toArrow()
+    pending = sorted(set(files["file_date"].to_pylist()))
+    report = IngestReport(spec.name, drops=pending, skipped=[d for d in wanted if d not in pending])
     if not pending:
         return report
-    raw = read_drops(spark, spec, raw_root, pending)
-    if raw is None:
-        record_drops(spark, store.ledger, job, [(d, "missing") for d in pending])
-        return report
-    return apply_drops(spark, feed_name, raw, store, data_source, pending, job=job,
-                       register=register, report=report)
+    if again := stored_drops(spark, store, feed_name, pending):
+        earlier = store.staging(f"{job}_earlier")
+        take_back(spark, feed_name, raw_root, store, data_source, again, earlier)
+        delete_path(spark, earlier)
+    apply_drops(spark, feed_name, read_drops(spark, spec, raw_root, pending), store, data_source, pending, job=job,
+                register=register, report=report, run=run)
+    record_files(spark.createDataFrame(files), store.files, job)
+    return report
 
 
 def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Store,
                 data_source: str, file_dates: Sequence[str], job: str | None = None,
-                register: bool = True, report: IngestReport | None = None) -> IngestReport:
+                register: bool = True, report: IngestReport | None = None, run: str | None = None) -> IngestReport:
     """Apply the raw rows of the given drops (feed columns plus ``file_date``).
 
-    The caller has already excluded drops recorded in the ledger; the drops
-    are recorded once every write has succeeded.
+    The drops are recorded once every write has succeeded.
     """
     spec = feed(feed_name)
     job = job or f"ingest_{spec.name}"
@@ -149,7 +170,13 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
         if rejected:
             rows = rows.where(~F.col("file_date").isin(rejected))
 
-        batch = to_processed(latest_per_key(rows, spec), spec, data_source)
+        stored = stored_keys(spark, spec, store, rows)
+        report.counts = count_outcomes(rows, stored, spec)
+        net = latest_per_key(rows, spec)
+        if any(outdated for *_, outdated in report.counts.values()):
+            same_key = [net[k] == stored[k] for k in spec.key]
+            net = net.join(stored, [*same_key, stored["stored_date"] > net["file_date"]], "left_anti")
+        batch = to_processed(net, spec, data_source)
         if part:
             batch = with_race_bucket(batch, store.race_bucket_width)
         report.merge = merge_into(spark, batch, store.processed(spec.name),
@@ -161,10 +188,94 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
         register_table(spark, f"{PROCESSED_DATABASE}.{spec.name}", store.processed(spec.name),
                        partitioned=part is not None)
     record_drops(spark, store.ledger, job,
-                 [(d, "rejected" if d in rejected else "applied") for d in pending])
+                 [(d, "rejected" if d in rejected else "applied") for d in pending], run, report.counts)
     return report
 
 
+def stored_table(spark: SparkSession, store: Store, name: str) -> DataFrame | None:
+    """A processed table with its storage bucket, or None while no drop has created it."""
+    path = store.processed(name)
+    if not table_exists(spark, path):
+        return None
+    try:
+        return read_table(spark, path, keep_partition_column=True)
+    except AnalysisException:
+        return None
+
+
+def stored_drops(spark: SparkSession, store: Store, name: str, file_dates: Sequence[str]) -> list[str]:
+    """Those of the given drops that rows of the processed table came with."""
+    table = stored_table(spark, store, name)
+    if table is None:
+        return []
+    return sorted(r[0] for r in table.where(F.col("file_date").isin(list(file_dates))).select("file_date").distinct().collect())
+
+
+def stored_keys(spark: SparkSession, spec: FeedSpec, store: Store, rows: DataFrame) -> DataFrame:
+    """The feed's key and ``stored_date`` of the stored rows, from the partitions that ``rows`` fall into."""
+    table = stored_table(spark, store, spec.name)
+    if table is None:
+        table = with_race_bucket(empty_processed(spark, spec.name), 1) if spec.race_partitioned else empty_processed(spark, spec.name)
+    elif spec.race_partitioned:
+        bucket = F.floor(F.col("raceId") / store.race_bucket_width)
+        table = scoped_target(table, RACE_BUCKET, [r[0] for r in rows.select(bucket).distinct().collect()])
+    return table.select(*[F.col(p).alias(k) for p, k in zip(spec.processed_key, spec.key)],
+                        F.col("file_date").alias("stored_date"), F.lit(True).alias("was_stored"))
+
+
+def count_outcomes(rows: DataFrame, stored: DataFrame, spec: FeedSpec) -> dict[str, tuple[int, ...]]:
+    """For each drop the number of its accepted keys, and how many were new, replaced a row or came too late.
+
+    The answer has one entry for each drop.
+    """
+    per_key = rows.groupBy(*spec.key).agg(F.sort_array(F.collect_set("file_date")).alias("dates")).join(stored, list(spec.key), "left")
+    each = per_key.select("stored_date", "was_stored", F.posexplode("dates").alias("place", "file_date"))
+    late = F.coalesce(F.col("stored_date") > F.col("file_date"), F.lit(False))
+    new = F.col("was_stored").isNull() & (F.col("place") == 0)
+    counted = each.groupBy("file_date").agg(F.count(F.lit(1)), F.count_if(new), F.count_if(~late & ~new), F.count_if(late))
+    return {r[0]: tuple(r)[1:] for r in counted.collect()}
+
+
+def take_back(spark: SparkSession, feed_name: str, raw_root: str, store: Store, data_source: str, file_dates: Sequence[str],
+              folder: str) -> DataFrame | None:
+    """Bring a processed table to the state that it would have without the given drops.
+
+    Rows that came with them are replaced by the rows of the latest other drop
+    that was applied, read again from its text files, or removed.  What is to
+    change is written to ``folder`` first; a run that stopped is finished from there.
+
+    Returns:
+        The processed key and ``restored_from``, NULL for a removed row; None if nothing is stored.
+    """
+    spec = feed(feed_name)
+    table = stored_table(spark, store, feed_name)
+    if table is None:
+        return None
+    gone = F.col("file_date").isin(list(file_dates))
+    part = _partition_column(spec)
+    if not path_exists(spark, f"{folder}/keys/_SUCCESS"):
+        table.where(gone).select(*[F.col(p).alias(k) for p, k in zip(spec.processed_key, spec.key)]).write.mode("overwrite").parquet(f"{folder}/gone")
+        keys = spark.read.parquet(f"{folder}/gone")
+        others = [d for d, o in drop_outcomes(spark, store.ledger, f"ingest_{spec.name}").items()
+                  if o == "applied" and d not in file_dates and d < max(file_dates)]
+        raw = read_drops(spark, spec, raw_root, others)
+        if raw is None:
+            raw = spark.createDataFrame([], spec.schema).withColumn("file_date", F.lit(None).cast("string"))
+        if spec.dedupe_within_drop:
+            # The choice of one row per driver needs all rows of a race.
+            raw = raw.join(keys.select("raceId").distinct(), "raceId", "left_semi")
+        rows = drop_rows(raw, spec).join(keys, list(spec.key), "left_semi")
+        restored = to_processed(latest_per_key(rows, spec), spec, data_source)
+        if part:
+            restored = with_race_bucket(restored, store.race_bucket_width)
+        restored.write.mode("overwrite").parquet(f"{folder}/restored")
+        back = spark.read.parquet(f"{folder}/restored").select(
+            *[F.col(p).alias(k) for p, k in zip(spec.processed_key, spec.key)], F.col("file_date").alias("restored_from"))
+        keys.join(back, list(spec.key), "left").write.mode("overwrite").parquet(f"{folder}/keys")
+    rewrite_rows(spark, store.processed(feed_name), part, gone, spark.read.parquet(f"{folder}/restored"))
+    return spark.read.parquet(f"{folder}/keys")
+
+
 def _write_quarantine(df: DataFrame, path: str) -> None:
     """Replace the quarantine partitions of the drops in ``df`` (re-runs stay idempotent)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -315,11 +426,22 @@ MART_KEYS = {
 }
 
 
-def _drop_seasons(spark: SparkSession, path: str, seasons: list[int | None]) -> None:
-    if seasons and table_exists(spark, path):
-        stored = {r[0] for r in spark.read.parquet(path).select("race_year").distinct().collect()}
-        if gone := [s for s in seasons if s in stored]:
-            remove_partitions(spark, path, "race_year", gone)
+def season_race_results(spark: SparkSession, store: Store, seasons: Sequence[int | None]) -> DataFrame:
+    """The race results of whole seasons, from the races of these seasons and the storage partitions that hold them."""
+    races = processed_table(spark, store, "races")
+    races = scoped_target(races, "race_year", list(seasons))
+    results = stored_table(spark, store, "results")
+    if results is None:
+        results = processed_table(spark, store, "results")
+    else:
+        buckets = races.select(F.floor(F.col("race_id") / store.race_bucket_width)).distinct()
+        results = scoped_target(results, RACE_BUCKET, [r[0] for r in buckets.collect()])
+    return marts.race_results(results, races, *[processed_table(spark, store, n) for n in ("circuits", "drivers", "constructors")])
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a mart's last rewrite as a whole has finished."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def refresh_marts(spark: SparkSession, store: Store, seasons: Iterable[int | None] | None = None,
@@ -327,49 +449,39 @@ def refresh_marts(spark: SparkSession, store: Store, seasons: Iterable[int | Non
     """Recompute race_results and both standings for whole seasons and store them.
 
     ``seasons=None`` rebuilds everything.  Each season is a partition of the
-    marts; a refresh replaces exactly the partitions of the chosen seasons,
-    so rows whose name changed do not linger and other seasons keep their
-    files.
+    marts; a refresh reads only the storage partitions of its races and
+    replaces exactly the partitions of the chosen seasons, so rows whose name
+    changed do not linger and other seasons keep their files.  A mart that is
+    missing, or was being rebuilt when a run stopped, gets all its seasons.
     """
-    names = ("results", "races", "circuits", "drivers", "constructors")
-    tables = [processed_table(spark, store, n) for n in names]
-    rr = marts.race_results(*tables)
-    if seasons is not None:
-        chosen = sorted({s for s in seasons if s is not None})
-        cond = F.col("race_year").isin(chosen) if chosen else F.lit(False)
-        if any(s is None for s in seasons):
-            cond = cond | F.col("race_year").isNull()
-        rr_scope = rr.where(cond)
-    else:
-        rr_scope = rr
+    chosen = None if seasons is None else sorted(set(seasons), key=lambda s: (s is not None, s))
     rr_path = store.presentation("race_results")
-    full = seasons is None or not table_exists(spark, rr_path)
+    everything = marts.race_results(*[processed_table(spark, store, n) for n in ("results", "races", "circuits", "drivers", "constructors")])
+    full = chosen is None or not _complete(spark, rr_path)
+    emptied: list[int | None] = []
     if full:
-        write_overwrite(rr, rr_path, "race_year")
-    else:
-        merge_into(spark, rr_scope, rr_path, list(MART_KEYS["race_results"]), "race_year",
-                   null_safe_keys=True, replace_scope=True)
+        write_overwrite(everything, rr_path, "race_year")
+    elif chosen:
+        report = merge_into(spark, season_race_results(spark, store, chosen), rr_path, list(MART_KEYS["race_results"]), "race_year",
+                            null_safe_keys=True, replace_scope=True)
         # A season may have lost its last race; its stored rows go away.
-        emptied = sorted(set(seasons) - {r[0] for r in rr_scope.select("race_year").distinct().collect()}, key=str)
-        for name in MART_KEYS:
-            _drop_seasons(spark, store.presentation(name), emptied)
-    stored_rr = read_table_or_empty(spark, rr_path, rr)
-    season_list = None if full else [s for s in seasons if s is not None]
-    ds = marts.driver_standings(stored_rr, season_list)
-    cs = marts.constructor_standings(stored_rr, season_list)
-    for name, df in (("driver_standings", ds), ("constructor_standings", cs)):
+        emptied = [s for s in chosen if s not in report.partitions]
+        remove_partitions(spark, rr_path, "race_year", emptied)
+    stored_rr = read_table_or_empty(spark, rr_path, everything)
+    for name, standings in (("driver_standings", marts.driver_standings), ("constructor_standings", marts.constructor_standings)):
         path = store.presentation(name)
-        if full or not table_exists(spark, path):
-            write_overwrite(df, path, "race_year")
-        else:
-            merge_into(spark, df, path, list(MART_KEYS[name]), "race_year",
+        if full or not _complete(spark, path):
+            write_overwrite(standings(stored_rr), path, "race_year")
+        elif chosen:
+            merge_into(spark, standings(stored_rr, [s for s in chosen if s is not None]), path, list(MART_KEYS[name]), "race_year",
                        null_safe_keys=True, replace_scope=True)
+            remove_partitions(spark, path, "race_year", [s for s in emptied if s is not None])
     if register:
         ensure_database(spark, PRESENTATION_DATABASE, f"{store.root}/{PRESENTATION_DATABASE}.db")
         for name in MART_KEYS:
             register_table(spark, f"{PRESENTATION_DATABASE}.{name}", store.presentation(name),
                            partitioned=True)
-    return [] if seasons is None else sorted(seasons, key=lambda s: (s is not None, s))
+    return chosen or []
 
 
 def store_mart(spark: SparkSession, store: Store, name: str, rows: DataFrame, keys: Sequence[str],
@@ -430,19 +542,71 @@ def applied_seasons(spark: SparkSession, store: Store, file_dates: Sequence[str]
     return {r[0] for r in by_race.unionByName(by_circuit).distinct().collect()}
 
 
+def changed_drops(spark: SparkSession, raw_root: str, store: Store, file_dates: Sequence[str]) -> set[str]:
+    """Drops with a file of any feed that is new or has changed since it was loaded."""
+    found = [(n, list_files(spark, spec, raw_root, file_dates)) for n, spec in FEEDS.items()]
+    changed = [new_files(files, store.files, f"ingest_{n}").select("file_date") for n, files in found if files is not None]
+    return {r[0] for r in reduce(DataFrame.unionByName, changed).distinct().collect()} if changed else set()
+
+
+def undo_drop(spark: SparkSession, raw_root: str, store: Store, data_source: str, file_date: str) -> DataFrame:
+    """Take one drop back out of all processed tables and refresh the seasons that it touched.
+
+    Rows that the drop had replaced come back whole, rows of later drops stay.
+    The drop is recorded as undone: its files count as read, so replays leave
+    it out until one of them changes.  A run that stopped is started again and
+    goes on where it was.
+
+    Returns:
+        For each row that came from the drop ``table_name``, ``row_key`` (its key, joined by slashes), ``change``
+        ('restored' if a row of an earlier drop is back, else 'removed') and that row's drop as ``restored_from``.
+    """
+    job = "undo"
+    last = drop_records(spark, store.ledger).where((F.col("job") == job) & (F.col("file_date") == file_date)) \
+        .orderBy(F.desc("applied_at")).select("outcome", "run").first()
+    run = last["run"] if last and last["outcome"] == "started" else uuid.uuid4().hex
+    folder = f"{store.root}/undone/{file_date}/{run}"
+    if not path_exists(spark, f"{folder}/seasons/_SUCCESS"):
+        # Noted before anything changes, since rows may leave a season.
+        seasons = applied_seasons(spark, store, [file_date])
+        spark.createDataFrame([(s,) for s in seasons], "race_year INT").coalesce(1).write.mode("overwrite").parquet(f"{folder}/seasons")
+        record_drops(spark, store.ledger, job, [(file_date, "started")], run)
+    changes = []
+    for name, spec in FEEDS.items():
+        keys = take_back(spark, name, raw_root, store, data_source, [file_date], f"{folder}/{name}")
+        if keys is None:
+            continue
+        changes.append(keys.select(
+            F.lit(name).alias("table_name"), F.concat_ws("/", *[F.col(k).cast("string") for k in spec.key]).alias("row_key"),
+            F.when(F.col("restored_from").isNull(), "removed").otherwise("restored").alias("change"), "restored_from"))
+        record_drops(spark, store.ledger, f"ingest_{name}", [(file_date, "undone")], run)
+    touched = {r[0] for r in spark.read.parquet(f"{folder}/seasons").collect()}
+    if path_exists(spark, f"{folder}/races/restored"):
+        touched |= {r[0] for r in spark.read.parquet(f"{folder}/races/restored").select("race_year").distinct().collect()}
+    refresh_marts(spark, store, touched, register=False)
+    record_drops(spark, store.ledger, job, [(file_date, "finished")], run)
+    if not changes:
+        return spark.createDataFrame([], "table_name STRING, row_key STRING, change STRING, restored_from STRING")
+    return reduce(DataFrame.unionByName, changes)
+
+
 def replay_drops(spark: SparkSession, raw_root: str, store: Store, data_source: str,
                  file_dates: Sequence[str] | None = None, drops_per_step: int | None = None,
                  job: str = "replay") -> list[list[str]]:
     """Apply drops in date order to all eight processed tables, refreshing touched seasons.
 
-    Steps of ``drops_per_step`` consecutive drops (all pending drops when
-    None) are applied as one merge per feed, then the marts of the seasons
-    they touch are recomputed.  A step is recorded in the ledger only after
-    all its writes; a stopped run is simply started again and skips the
-    recorded drops.
+    Drops that were applied before come back only if a file of theirs is new
+    or has changed.  Steps of ``drops_per_step`` consecutive drops (all
+    pending drops when None) are applied as one merge per feed, then the marts
+    of the seasons they touch are recomputed.  A step is recorded in the ledger
+    only after all its writes; a stopped run is simply started again and skips
+    the recorded drops.
     """
     wanted = sorted(set(file_dates)) if file_dates is not None else list_drops(spark, raw_root)
     done = applied_drops(spark, store.ledger, job)
+    known = set(done)
+    if done:
+        done -= changed_drops(spark, raw_root, store, sorted(done.intersection(wanted)))
     pending = [d for d in wanted if d not in done]
     size = drops_per_step or max(1, len(pending))
     steps = [pending[i:i + size] for i in range(0, len(pending), size)]
@@ -451,6 +615,8 @@ def replay_drops(spark: SparkSession, raw_root: str, store: Store, data_source:
         # a run that starts again here finds them.
         note = f"{job}-seasons-before-{step[0]}"
         before = seasons_of_races_in_drops(spark, raw_root, store, step)
+        if again := sorted(known.intersection(step)):
+            before |= applied_seasons(spark, store, again)
         before |= {None if s == "" else int(s) for s in applied_drops(spark, store.ledger, note)}
         record_drops(spark, store.ledger, note, [("" if s is None else str(s), "touched") for s in before])
         for name in FEEDS:

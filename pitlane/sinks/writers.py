@@ -28,7 +28,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.sources.files import create_file, delete_path, list_dirs, modified, path_exists
@@ -181,13 +181,38 @@ def recover_pending_merge(spark: SparkSession, path: str, partition_by: str | No
 
 
 def remove_partitions(spark: SparkSession, path: str, partition_by: str, values: list) -> None:
-    """Remove the rows of the given partitions by writing the table again without them."""
-    stored = spark.read.parquet(path)
-    kept = stored.where(~F.coalesce(F.col(partition_by), F.lit(-1)).isin([-1 if v is None else v for v in values]))
-    copy = f"{_staging_root(path)}-rewrite-{uuid.uuid4().hex}"
-    kept.write.parquet(copy)
-    write_overwrite(spark.read.parquet(copy), path, partition_by)
-    delete_path(spark, copy)
+    """Leave the given partitions without rows; no other partition is touched.
+
+    Each gets one file without rows in place of its files, so a stop in between harms nothing.
+    """
+    none = spark.read.parquet(path).drop(partition_by).limit(0).coalesce(1)
+    for value in values:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        none.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={name}")
+
+
+def rewrite_rows(spark: SparkSession, path: str, partition_by: str | None, gone: Column, restored: DataFrame) -> None:
+    """Take the rows for which ``gone`` holds out of a table and put ``restored`` ones, of the same partitions, in.
+
+    Only partitions with such rows are read and written.  The new content is staged first.
+    """
+    table = spark.read.parquet(path)
+    # After a stop, the partitions that were done have no such rows left and stay as they are.
+    touched = [r[0] for r in table.where(gone).select(F.col(partition_by) if partition_by else F.lit(None)).distinct().collect()]
+    if not touched:
+        return
+    scope = table
+    if partition_by:
+        scope, restored = (scoped_target(df, partition_by, touched) for df in (table, restored))
+    content = scope.where(~F.coalesce(gone, F.lit(False))).unionByName(restored.select(*[
+        F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema]))
+    txn = f"{_staging_root(path)}/{uuid.uuid4().hex}"
+    content.write.parquet(f"{txn}/merged")
+    _finish_staged(spark, f"{txn}/merged", path, partition_by)
+    if partition_by:
+        left = {r[0] for r in spark.read.parquet(f"{txn}/merged").select(partition_by).distinct().collect()}
+        remove_partitions(spark, path, partition_by, [v for v in touched if v not in left])
+    delete_path(spark, txn)
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, keys: list[str] | tuple[str, ...],

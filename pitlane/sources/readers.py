@@ -69,6 +69,19 @@ def read_drops(spark: SparkSession, spec: FeedSpec, raw_root: str,
                      F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).alias("file_date"))
 
 
+def list_files(spark: SparkSession, spec: FeedSpec, raw_root: str, file_dates: Iterable[str]) -> DataFrame | None:
+    """The text files of a feed in the given drops: ``file_date``, ``file`` (its path from the drop's folder on), ``length``, ``modified``.
+
+    Spark lists them; their contents are not read.  Returns None when no drop has the feed.
+    """
+    paths = [p for p in (drop_path(raw_root, d, spec) for d in sorted(set(file_dates))) if path_exists(spark, p)]
+    if not paths:
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    file = F.regexp_extract("path", "/(" + DATE_FOLDER + "/" + re.escape(spec.file_name) + "(/.*)?)$", 1)
+    return files.select(F.substring(file, 1, 10).alias("file_date"), file.alias("file"), "length", F.col("modificationTime").alias("modified"))
+
+
 def list_drops(spark: SparkSession, raw_root: str) -> list[str]:
     """Dated drop folders under a raw root, ascending (a bounded, calendar-sized list)."""
     from pitlane.sources.files import list_dirs
