@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitlane.feeds import FEEDS, feed
 from pitlane.operators.drops import REASON_REJECTED_DROP, net_feed_rows, set_aside_rows
-from pitlane.plans import graphs, marts, models, quality, racing
+from pitlane.plans import changes, graphs, marts, models, quality, racing
 from pitlane.plans.ingest import MART_KEYS, Store, store_mart
 from pitlane.plans.processed import processed, raw, rejected_drops
 from pitlane.plans.processed import race_results as _race_results
@@ -56,6 +56,13 @@ def constructor_standings(spark: SparkSession, tables_dir: str, store: Store | N
                         marts.constructor_standings(_race_results(spark, tables_dir)))
 
 
+def driver_standings_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which driver standings rows appeared, changed or vanished with each drop, for copies that follow them."""
+    names = ("results", "races", "circuits", "drivers", "constructors")
+    return changes.driver_standings_changes(*[
+        changes.row_versions(raw(spark, tables_dir, n), feed(n), rejected_drops(spark, tables_dir, n)) for n in names])
+
+
 def dominant_drivers_and_teams(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     ranking = marts.dominant_drivers_and_teams(_race_results(spark, tables_dir))
     return store_mart(spark, store or _new_store(spark), "dominant_drivers_and_teams", ranking,
