@@ -24,7 +24,8 @@ from pitlane.plans.ingest import MART_KEYS, Store, store_mart
 from pitlane.plans.processed import processed, raw, rejected_drops
 from pitlane.plans.processed import race_results as _race_results
 from pitlane.session import cut_lineage, work_dir
-from pitlane.sinks.writers import merge_into, read_table_or_empty
+from pitlane.sinks.writers import merge_into, read_table_or_empty, write_overwrite
+from pitlane.sources import feed_text
 
 
 def _p(spark, tables_dir, *names):
@@ -241,6 +242,19 @@ def quarantine_bad_keys(spark: SparkSession, tables_dir: str, store: Store | Non
     return rows.groupBy("feed", "file_date", "reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def read_malformed_feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of the feeds' text files that are not one clean record, and what is wrong with each."""
+    return feed_text.bad_lines(spark.read.parquet(f"{tables_dir}/feed_lines.parquet"))
+
+
+def load_feed_text(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Store every record that the feeds' text lines hold, typed, where ``feed_text.feed_rows`` gives them to the loads."""
+    records = feed_text.feed_records(spark.read.parquet(f"{tables_dir}/feed_lines.parquet"))
+    path = (store or _new_store(spark)).feed_text
+    write_overwrite(records, path, "feed")
+    return read_table_or_empty(spark, path, records).select(records.columns)
+
+
 def seasons_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.seasons_in_batch(raw(spark, tables_dir, "races"))
 

@@ -5,6 +5,7 @@ Layout under a store root::
     processed/<feed>/          Parquet, facts partitioned by race_bucket
     presentation/<mart>/       Parquet, partitioned by race_year
     quarantine/<feed>/         set-aside rows, partitioned by file_date and reason
+    feed_text/                 records saved from the feeds' text lines
     undone/<file_date>/        what taking a drop back changed
     _ledger/                   which drops each job applied, and what became of their rows
     _files/                    which text files the keyed loads have read
@@ -81,6 +82,10 @@ class Store:
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
+    @property
+    def feed_text(self) -> str:
+        return f"{self.root}/feed_text"
+
     @property
     def ledger(self) -> str:
         return f"{self.root}/_ledger"
@@ -303,6 +308,16 @@ def processed_table(spark: SparkSession, store: Store, name: str) -> DataFrame:
 # ---------------------------------------------------------------- full reload
 
 
+def accepted_drop_rows(spark: SparkSession, raw_root: str, spec: FeedSpec, file_dates: Sequence[str]) -> DataFrame | None:
+    """All rows of a feed's drops that its keyed load accepts; None if no drop has the feed."""
+    raw = read_drops(spark, spec, raw_root, file_dates)
+    if raw is None:
+        return None
+    rows = drop_rows(raw, spec)
+    rejected = rejected_drop_dates(rows, spec)
+    return rows.where(~F.col("file_date").isin(rejected)) if rejected else rows
+
+
 def full_load(spark: SparkSession, raw_root: str, store: Store, data_source: str,
               file_dates: Iterable[str] | None = None) -> dict[str, str]:
     """Rebuild all eight processed tables from every drop at once, by overwrite.
@@ -315,15 +330,10 @@ def full_load(spark: SparkSession, raw_root: str, store: Store, data_source: str
     ensure_database(spark, PROCESSED_DATABASE, f"{store.root}/{PROCESSED_DATABASE}.db")
     out = {}
     for name, spec in FEEDS.items():
-        raw = read_drops(spark, spec, raw_root, dates)
-        if raw is None:
+        rows = accepted_drop_rows(spark, raw_root, spec, dates)
+        if rows is None:
             continue
-        rows = drop_rows(raw, spec)
-        rejected = rejected_drop_dates(rows, spec)
-        if rejected:
-            rows = rows.where(~F.col("file_date").isin(rejected))
-        net = latest_per_key(rows, spec)
-        table = to_processed(net, spec, data_source, keep_file_date=False)
+        table = to_processed(latest_per_key(rows, spec), spec, data_source, keep_file_date=False)
         part = _partition_column(spec)
         if part:
             table = with_race_bucket(table, store.race_bucket_width)

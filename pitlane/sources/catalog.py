@@ -36,9 +36,10 @@ def reset_layer(spark: SparkSession, database: str, location: str | None = None)
 def drop_name(spark: SparkSession, name: str) -> None:
     """Forget a table's name, if there is one; its files stay."""
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType == "MANAGED":
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
             raise ValueError(f"{name} is a managed table and would lose its files")
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def external_table(spark: SparkSession, name: str, path: str, fmt: str,

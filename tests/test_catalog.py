@@ -27,3 +27,20 @@ def test_managed_table_is_replaced_but_never_dropped(spark, scratch):
     table = spark.table("managed_test.t")
     assert table.columns == ["team", "race_year"]
     assert [tuple(r) for r in table.collect()] == [("Blue", 2022)]
+
+
+def test_reload_replaces_its_own_layers_only(spark, scratch):
+    raw = f"{scratch}/raw"
+    write_golden_drops(raw)
+    first = layers.reload_layers(spark, raw, f"{scratch}/layers", "t")
+    spark.sql(f"CREATE TABLE {first.processed}.leftover (a INT) USING parquet")
+    second = layers.reload_layers(spark, raw, f"{scratch}/layers", "t", replaces=first)
+    assert not spark.catalog.databaseExists(first.processed)
+    sizes = {(r.layer, r.table_name): r.row_count for r in layers.table_sizes(spark, second).collect()}
+    assert len(sizes) == 11
+    assert sizes["processed", "results"] == 11 and sizes["processed", "lap_times"] == 0 and sizes["presentation", "race_results"] == 9
+    results = spark.table(f"{second.processed}.results")
+    assert results.columns[-1] == "race_bucket"
+    assert spark.table("f1_processed.results").count() == 11
+    with pytest.raises(ValueError):
+        layers.drop_layers(spark, layers.Layers("f1_processed", "f1_presentation"))
