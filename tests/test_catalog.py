@@ -2,7 +2,9 @@
 
 import pytest
 
+from feeds_fixture import write_golden_drops
 from pitlane.functions.scalars import partition_column_last
+from pitlane.plans import layers
 from pitlane.sources import catalog
 
 
