@@ -23,29 +23,55 @@ _INLINE = frozenset(
 # Elements that hold no article text.
 _ASIDE = frozenset("nav footer aside form head button select svg audio video canvas object dialog menu".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-# First parts of class names and ids that mark menus, adverts, notices and reader comments.
-_ASIDE_NAMES = re.compile(
-    r"(?:ad|ads|adv|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay"
-    r"|comments?|commentlist|disqus|respond|replies|discussion|sidebar|related|recommended|share|sharing|social|newsletter|subscribe|signup"
-    r"|breadcrumbs?|nav|navbar|navigation|menu|footer|header|masthead|topbar|pagination|pager|widget)(?:[-_]|\Z)", re.I)
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|(?<![\w-])(hidden)(?![\w-])", re.I)
+# Words in class names and ids of menus, adverts, notices and reader comments, and words that go with any block.
+# A name marks such a block if it has no other words: "share-buttons" does, "share-price" does not.
+_ASIDE_WORDS = frozenset(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices"
+    " notification alert popup modal overlay comment comments commentlist disqus respond replies sidebar related recommended share sharing social"
+    " newsletter subscribe signup breadcrumb breadcrumbs nav navbar navigation menu footer topbar pagination pager widget".split())
+# Within an article these name a part of it.
+_OUTSIDE_WORDS = frozenset("discussion header masthead".split())
+_PLAIN_WORDS = frozenset(
+    "area bar block box button buttons column container content form group holder icons inner item items left links list main module outer panel"
+    " primary right secondary section site slot top bottom unit wrap wrapper".split())
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_WORD_ENDS = re.compile(r"[-_\d]+|(?<=[a-z])(?=[A-Z])")
 # Elements that are a menu if most of their text is links.
 _GROUPS = frozenset("ul ol div section table".split())
 # An opening tag ends these open elements, up to the nearest of the elements after them.
 _BLOCKS = "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul"
-_ENDS = {tag: ({"p"}, {"article", "div", "section", "main", "td", "th", "li", "blockquote", "body", "aside"}) for tag in _BLOCKS.split()} | {
-    "li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"})}
+_PARAGRAPH = ({"p"}, {"article", "div", "section", "main", "td", "th", "li", "blockquote", "body", "aside"})
+_CELL, _TERM = ({"td", "th"}, {"tr", "table"}), ({"dt", "dd"}, {"dl"})
+_ENDS = dict.fromkeys(_BLOCKS.split(), _PARAGRAPH) | {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr"}, {"table"}), "td": _CELL, "th": _CELL, "dt": _TERM, "dd": _TERM, "option": ({"option"}, {"select"})}
+
+
+_RULES = list({id(rule): rule for rule in _ENDS.values()}.values())
+_RULE_OF = {tag: next(i for i, rule in enumerate(_RULES) if rule is own) for tag, own in _ENDS.items()}
+_RULES_WITH = {tag: [i for i, (closes, until) in enumerate(_RULES) if tag in closes or tag in until]
+               for closes, until in _RULES for tag in closes | until}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "aside", "article", "ends", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: _Node | None, aside: bool):
         self.tag, self.parent, self.aside = tag, parent, aside
+        self.article = tag == "article" or parent is not None and parent.article
         self.parts: list[_Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        # For each rule, the nearest element that it closes or does not look beyond.
+        self.ends = parent.ends if parent else (None,) * len(_RULES)
+        if tag in _RULES_WITH:
+            own = _RULES_WITH[tag]
+            self.ends = tuple(self if i in own else node for i, node in enumerate(self.ends))
+
+
+def _names_aside(name: str, in_article: bool) -> bool:
+    words = {w.lower() for w in _WORD_ENDS.split(name) if w}
+    marks = _ASIDE_WORDS if in_article else _ASIDE_WORDS | _OUTSIDE_WORDS
+    return not marks.isdisjoint(words) and words <= marks | _PLAIN_WORDS
 
 
 def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
@@ -53,11 +79,11 @@ def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    for kind, a, b, c, hidden in _NAMES.findall(attributes):
-        value = a or b or c
-        if hidden or kind.lower() == "role" and value.lower() in _ASIDE_ROLES:
+    for name, a, b, c in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), a or b or c
+        if name == "hidden" or name == "role" and value.lower() in _ASIDE_ROLES:
             return True
-        if kind.lower() != "role" and any(_ASIDE_NAMES.match(name) for name in value.split()):
+        if name in ("class", "id") and tag not in _INLINE and any(_names_aside(n, parent.article) for n in value.split()):
             return True
     return False
 
@@ -66,6 +92,17 @@ def _tree(page: str) -> list[_Node]:
     """All nodes of a page, parents before children; the first is the body."""
     top = _Node("body", None, False)
     nodes, here, at = [top], top, 0
+    # How many elements of each tag are open, so that a stray end tag is not looked for.
+    opened: dict[str, int] = {}
+
+    def closed(node: _Node) -> _Node:
+        """Close an element and all that are open within it."""
+        inner = here
+        while inner is not node.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     for m in _MARKUP.finditer(page):
         if m.start() > at:
             here.parts.append(html.unescape(page[at : m.start()]))
@@ -74,22 +111,23 @@ def _tree(page: str) -> list[_Node]:
         if not tag or tag in ("html", "body"):
             continue
         if m[2]:
-            node = here
-            while node is not top and node.tag != tag:
-                node = node.parent
-            here = node.parent if node is not top else here
+            if opened.get(tag):
+                node = here
+                while node.tag != tag:
+                    node = node.parent
+                here = closed(node)
             continue
-        if tag in _ENDS:
-            closes, until = _ENDS[tag]
-            node = here
-            while node is not top and node.tag not in closes and node.tag not in until:
-                node = node.parent
-            here = node.parent if node is not top and node.tag in closes else here
+        if tag in _RULE_OF:
+            rule = _RULE_OF[tag]
+            end = here.ends[rule]
+            if end is not None and end.tag in _RULES[rule][0]:
+                here = closed(end)
         node = _Node(tag, here, here.aside or _is_aside(tag, m[4], here))
         here.parts.append(node)
         nodes.append(node)
         if tag not in _VOID and not m[4].endswith("/"):
             here = node
+            opened[tag] = opened.get(tag, 0) + 1
     if at < len(page):
         here.parts.append(html.unescape(page[at:]))
     return nodes

@@ -1,6 +1,7 @@
 """Personal data, main text and quality measures, and the pipeline."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -87,6 +88,26 @@ def test_link_rich_blocks_of_an_article_stay():
     assert main_text(f"<body><main>{menu}<article>{prose}{links}{table}</article>{menu}</main></body>") == want
 
 
+def test_ordinary_styling_and_names_keep_the_article():
+    prose = "A sentence of the article that is long enough to read. " * 5
+    blocks = ['<div style="overflow:hidden">{}</div>', '<p title="the hidden truth">{}</p>', '<p data-class="nav">{}</p>', '<p><a href="/page?id=menu">{}</a></p>',
+              *(f'<div class="{name}">{{}}</div>' for name in ("related-work", "notice-of-meeting", "discussion", "share-price", "article-header"))]
+    for block in blocks:
+        page = f"<body><nav>Menu</nav><article><p>{prose}</p>{block.format('More of it.')}<p>{prose}</p></article><footer>End</footer></body>"
+        assert main_text(page) == f"{prose}More of it. {prose}".strip()
+    assert main_text(f'<body><article style="overflow:hidden"><p>{prose}</p></article></body>') == prose.strip()
+    for name in ("ad", "ad-slot-3", "shareButtons", "cookie-notice", "comments", "related"):
+        assert main_text(f'<article><p>{prose}</p><div class="x {name}">Not this</div></article>') == prose.strip()
+    assert main_text(f"<article><p>{prose}</p><p hidden>Not this</p></article>") == prose.strip()
+
+
+def test_many_unclosed_tags_take_linear_time():
+    for part in ("<div>a", "<b></i>", "<span><h1>", "<li><p><b>", "<td>x", '<a "'):
+        start = time.process_time()
+        main_text(part * 100_000)
+        assert time.process_time() - start < 20
+
+
 def test_quality_measures(documents):
     want = []
     for key, text in in_order(documents):
@@ -125,7 +146,7 @@ def test_empty_tables(spark, tokenizer, scratch):
         repeated_passages.remove_repeated_passages(empty), repeated_bytes.remove_repeated_bytes(empty), near_duplicates.near_duplicate_classes(empty),
         contamination.find_contamination(empty, items), personal_data.find_personal_data(empty), quality.judge_quality(empty),
         packing.pack_documents(empty, tokenizer("byte_bpe_50k.json")), token_counts.count_tokens(empty, tokenizer("piece_bpe_32k.model")),
-        token_files.read_token_files(files, len, "long"),
+        token_files.read_token_files(files, len, "long"), extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ):
         assert result.collect() == []
 
