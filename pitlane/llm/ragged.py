@@ -70,15 +70,34 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
-def span_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the spans ``values[first:last]``; equal spans have equal hashes."""
+def span_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray, longest: int = 32) -> np.ndarray:
+    """64-bit hashes of the spans ``values[first:last]``; equal spans have equal hashes.
+
+    A polynomial modulo a power of two gives some long spans of few symbols equal
+    values whatever its base is.  So spans of more than ``longest`` values are
+    hashed part by part, and then their parts' hashes are.
+    """
     n = len(values)
     if values.dtype == np.uint8:
         values = _BYTE_VALUES[values]
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(values * _powers(_BASE, n), out=total[1:])
-    back = _powers(_INVERSE, n + 1)[first]
-    return _mixed((total[last] - total[first]) * back + (last - first).astype(np.uint64))
+
+    def polynomial(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        back = _powers(_INVERSE, n + 1)[first]
+        return _mixed((total[last] - total[first]) * back + (last - first).astype(np.uint64))
+
+    length = last - first
+    long = np.flatnonzero(length > longest)
+    if len(long) == 0:
+        return polynomial(first, last)
+    out = polynomial(first, np.minimum(last, first + longest))
+    parts = -(-length[long] // longest)
+    ends = np.cumsum(parts)
+    begin = np.repeat(first[long], parts) + longest * gather(np.zeros(len(long), np.int64), parts)
+    hashes = polynomial(begin, np.minimum(begin + longest, np.repeat(last[long], parts)))
+    out[long] = _mixed(span_hashes(hashes, ends - parts, ends, longest) ^ length[long].astype(np.uint64))
+    return out
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -64,13 +64,13 @@ class _Pieces:
 
     def same(self) -> np.ndarray:
         """Hashes by which whole pieces are known."""
-        return span_hashes(self.data, self.first, self.last + self.window - 1) + (self.anchor - self.first).astype(np.uint64)
+        return span_hashes(self.data, self.first, self.last + self.window - 1, 2 * self.window) + (self.anchor - self.first).astype(np.uint64)
 
 
     def windows(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of all windows of some pieces."""
         begin = gather(self.first[which], (self.last - self.first)[which])
-        return begin, span_hashes(self.data, begin, begin + self.window)
+        return begin, span_hashes(self.data, begin, begin + self.window, 2 * self.window)
 
 
 def _again(keys: np.ndarray, _: np.ndarray) -> np.ndarray:
@@ -86,7 +86,7 @@ def _shard_repeats(text: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarr
     flags = np.zeros(windows.sum(), bool)
     begin, at = np.cumsum(sizes) - sizes, np.cumsum(windows) - windows
     # Of equal pieces only the first is sorted: all windows of the others are repeats.
-    known = span_hashes(text, begin, begin + sizes)
+    known = span_hashes(text, begin, begin + sizes, 256)
     new = blocks.first_of_each(known)
     flags[gather(at[~new], windows[~new])] = True
     begin, sizes, at, windows = begin[new], sizes[new], at[new], windows[new]

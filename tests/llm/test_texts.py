@@ -11,6 +11,7 @@ import corpus_pipeline
 from pitlane.llm import contamination, near_duplicates, packing, personal_data, quality, repeated_bytes, repeated_passages, token_counts, token_files
 from pitlane.llm.boosting import BoostedTrees
 from pitlane.llm.main_text import extract_main_text, main_text
+from pitlane.llm.ragged import span_hashes
 
 
 def plain_spans(text):
@@ -124,6 +125,24 @@ def test_quality_measures(documents):
     same([(*r[:6], r.base_failed) for r in judged.collect()], want)
 
 
+def test_long_texts_of_two_letters_stay_apart(spark):
+    """Strings whose difference every polynomial modulo 2**64 takes for zero."""
+    swap = str.maketrans("ab", "ba")
+    text = "a"
+    while len(text) < 4096:
+        text += text.translate(swap)
+    for n in (1024, 2048, 4096):
+        pair = text[:n], text[:n].translate(swap)
+        data = np.frombuffer("".join(pair).encode(), np.uint8)
+        own, other = span_hashes(data, np.array([0, n]), np.array([n, 2 * n]))
+        assert own != other
+        assert span_hashes(np.append(data, data), np.array([2 * n]), np.array([3 * n]))[0] == own
+    frame = spark.createDataFrame([(1, "\n".join(pair), "xx"), (2, " ".join(pair), "xx")], "doc_id long, text string, lang string")
+    assert [r.n_dup_lines for r in quality.judge_quality(frame).collect()] == [0, 0]
+    left = repeated_passages.remove_repeated_passages(frame, window=1)
+    assert {r.doc_id: r.n_removed for r in left.collect()} == {1: 0, 2: 2}
+
+
 def test_model_is_a_distribution_and_rejects_noise(spark):
     rng = np.random.default_rng(6)
     grams = rng.integers(0, quality.SYMBOLS**quality.ORDER, 5000)
