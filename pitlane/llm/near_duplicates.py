@@ -136,7 +136,7 @@ def near_duplicate_classes(documents: DataFrame, *, threshold: float = 0.8, tole
     rows = documents.select(documents[id_column].alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
     def band(batches):
-        for batch in slices(batches, 2, 4 << 20):
+        for batch in slices(batches, 2, 2 << 20):
             sets, offsets = shingle_sets(batch.column(2))
             filled = np.diff(offsets) > 0
             marks = signatures(sets, offsets)

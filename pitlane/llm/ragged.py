@@ -78,10 +78,14 @@ def span_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray, longest
     hashed part by part, and then their parts' hashes are.
     """
     n = len(values)
-    if values.dtype == np.uint8:
-        values = _BYTE_VALUES[values]
+    # One array of this size, worked on in place: it is eight times as large as the texts.
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, n), out=total[1:])
+    if values.dtype == np.uint8:
+        np.take(_BYTE_VALUES, values, out=total[1:], mode="clip")
+    else:
+        total[1:] = values
+    total[1:] *= _powers(_BASE, n)
+    np.cumsum(total, out=total)
 
     def polynomial(first: np.ndarray, last: np.ndarray) -> np.ndarray:
         back = _powers(_INVERSE, n + 1)[first]
