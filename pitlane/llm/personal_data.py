@@ -4,10 +4,12 @@ Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers, and these spans always count.  Generators with high recall then
 propose anything of a similar look (other separators, a missing plus sign,
 numbers with a wrong check digit, written-out "at" and "dot"), and boosted
-trees judge each proposal by its format and its surroundings.  They learn
-from the corpus itself: proposals that a strict pattern confirms are the
-positive examples.  Since unconfirmed ones may be personal data too, a
-proposal is taken if it scores as high as the confirmed ones of its kind do.
+trees judge each proposal by its format and its surroundings.  They learn from
+the corpus itself: spans that a strict pattern confirms are the positive
+examples, as they stand and rewritten into the looser formats.  Dates, year
+ranges, decimals and prices, put into other places of the same texts, are the
+negative ones.  Proposals that no pattern confirms may be personal data or not,
+so nothing is learned from them, however many there are.
 """
 
 from __future__ import annotations
@@ -82,13 +84,60 @@ def _proposals(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
+def _looser_forms(kind: int, span: str) -> list[str]:
+    """A strict span as people write it who keep to no format."""
+    if kind == 0:
+        name, _, host = span.partition("@")
+        return [f"{name} (at) {host.replace('.', ' (dot) ')}", f"{name}[at]{host.replace('.', '[dot]')}", f"{name} (at) {host}", f"{name} @ {host}"]
+    if kind == 1:
+        return [span.replace(".", " . "), span.replace(".", "-")]
+    digits = re.sub("[^0-9]", "", span)
+    if kind == 2:
+        fours = re.findall("[0-9]{1,4}", digits)
+        mistyped = span[:-1] + str((int(span[-1]) + 1) % 10)
+        return [".".join(fours), "/".join(fours), " - ".join(fours), mistyped]
+    area, own = digits[2:5], digits[5:]
+    return [span[1:], f"00{span[1:]}", f"0{area}/{own}", f"({area}) {own[:3]}-{own[3:]}"]
+
+
+def _ordinary_numbers(seed: int) -> list[str]:
+    """Dates, year ranges, decimals and prices that look a little like personal data."""
+    d = f"{seed:010d}"
+    year, month, day = f"20{d[:2]}", f"0{1 + int(d[2]) % 9}", f"1{d[3]}"
+    return [f"{year}-{month}-{day}", f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"19{d[4:6]}-{year}", f"{year}-{month}-{day} 1{d[4]}",
+            f"{d[0]}.{d[1:]}", f"{d[:4]}.{d[4:8]}", f"{d[0]} @ {d[1:3]}.{d[3:5]}"]
+
+
+def _examples(text: str) -> list[tuple[list[float], bool, bool, int]]:
+    """Features, label, whether it is held out, and a key of every example that a text gives."""
+    out = []
+    strict = strict_spans(text)
+    whole = zlib.crc32(text.encode()) if strict else 0
+    for kind, start, end in strict:
+        span = text[start:end]
+        seed = zlib.crc32(span.encode())
+        elsewhere = text.find(" ", seed % len(text)) + 1
+        forms = [(start, end, form, True) for form in (span, *_looser_forms(kind, span))]
+        forms += [(elsewhere, elsewhere, f"{form} ", False) for form in _ordinary_numbers(seed)]
+        for number, (a, b, form, personal) in enumerate(forms):
+            before = text[max(0, a - 20) : a]
+            near = before + form + text[b : b + 1]
+            for own in _proposals(near):
+                if own[1] < len(before) + len(form) and len(before) < own[2] and (own[0] == kind or not personal):
+                    # All forms of a span are held out together.
+                    out.append((_features(near, *own), personal, seed % 4 == 0, whole << 31 ^ start << 6 ^ number << 2 ^ own[0]))
+    return out
+
+
 def _features(text: str, kind: int, start: int, end: int) -> list[float]:
     span = text[start:end]
-    groups = [len(g) for g in re.findall(r"[0-9]+", span)] or [0]
+    numbers = re.findall(r"[0-9]+", span)
+    groups = [len(n) for n in numbers] or [0]
+    years = sum(len(n) == 4 and n[:2] in ("19", "20") for n in numbers)
     before = text[max(0, start - 20) : start]
     return [kind, end - start, sum(groups), len(groups), max(groups), min(groups), span.count(" "), span.count("."), span.count("-"),
             span.count("("), sum(map(str.isalpha, span)), start == 0 or text[start - 1].isspace(), end == len(text) or not text[end].isalnum(),
-            bool(_CONTEXT.search(before)), sum(map(str.isdigit, before))]
+            bool(_CONTEXT.search(before)), sum(map(str.isdigit, before)), span.count("/"), groups[0], years]
 
 
 @dataclass(frozen=True)
@@ -115,36 +164,35 @@ class SpanModel:
 
 
 def fit_span_model(documents: DataFrame, *, examples: int = 20_000, recall: float = 0.99, text_column: str = "text") -> SpanModel:
-    """Train on at most ``examples`` proposals, drawn evenly by hash from the whole table.
+    """Train on at most ``examples`` examples, drawn evenly by hash from the whole table.
 
-    A kind's threshold is the score that ``recall`` of its confirmed proposals
-    reach.  A kind with fewer than 20 of them accepts strict spans only.
+    A quarter of the confirmed spans is held out to set each kind's threshold:
+    the score that ``recall`` of their forms reach, but no less than even odds.
+    A kind with fewer than 20 such forms takes the threshold of all kinds
+    together.  With fewer than 20 in all there is nothing to learn from, and the
+    model finds strict spans only.
     """
 
     def propose(batches):
         for batch in batches:
-            rows, labels, keys = [], [], []
-            for value in batch.column(0):
-                text = value.as_py()
-                own = _proposals(text)
-                strict = strict_spans(text) if own else []
-                rows += [_features(text, *p) for p in own]
-                keys += [zlib.crc32(text.encode()) << 30 | p[1] for p in own]
-                labels += [any(k == p[0] and s < p[2] and p[1] < e for k, s, e in strict) for p in own]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_()), pa.array(keys, pa.int64())], ["x", "y", "key"])
+            found = [e for value in batch.column(0) for e in _examples(value.as_py())]
+            x, y, held, key = zip(*found) if found else ((),) * 4
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.bool_()), pa.array(held, pa.bool_()), pa.array(key, pa.int64())],
+                                             ["x", "y", "held", "key"])
 
     texts = documents.select(documents[text_column].cast("string").alias("text")).where("text rlike '[0-9@]'")
     # One example for each of so many hash values; tasks reduce theirs before anything is sent.
-    drawn = F.min(F.struct(F.xxhash64("key").alias("order"), "x", "y")).alias("e")
-    found = texts.mapInArrow(propose, "x array<double>, y boolean, key long").groupBy(F.pmod("key", F.lit(examples))).agg(drawn).select("e.*")
+    order = F.xxhash64("key")
+    drawn = F.min(F.struct(order.alias("order"), "x", "y", "held")).alias("e")
+    found = texts.mapInArrow(propose, "x array<double>, y boolean, held boolean, key long").groupBy(F.pmod(order, F.lit(examples))).agg(drawn).select("e.*")
     found = found.orderBy("order", "x").toPandas()
-    if found.y.sum() < 20:
+    x, y, held = np.array(found.x.tolist(), float), found.y.to_numpy(bool), found.held.to_numpy(bool)
+    if (y & held).sum() < 20:
         return SpanModel(BoostedTrees(), (np.inf,) * len(KINDS))
-    x, y = np.array(found.x.tolist(), float), found.y.to_numpy(float)
-    trees = BoostedTrees().fit(x, y)
-    scores = trees.score(x)
-    confirmed = [scores[(y > 0) & (x[:, 0] == k)] for k in range(len(KINDS))]
-    return SpanModel(trees, tuple(float(np.quantile(s, 1 - recall)) if len(s) >= 20 else np.inf for s in confirmed))
+    trees = BoostedTrees().fit(x[~held], y[~held].astype(float))
+    scores, kinds = trees.score(x[y & held]), x[y & held, 0]
+    own = [scores[kinds == k] for k in range(len(KINDS))]
+    return SpanModel(trees, tuple(max(0.0, float(np.quantile(s if len(s) >= 20 else scores, 1 - recall))) for s in own))
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel | None = None, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -54,6 +54,20 @@ def test_personal_data_and_redaction(spark):
     assert not [r for r in personal_data.redact(frame, model).collect() if r.text and "@" in r.text]
 
 
+def test_loose_formats_are_found_however_common_they_are(spark):
+    # Made-up people, numbers and addresses.
+    rng = np.random.default_rng(5)
+    usual = [f"write to p{i}@mail{i % 7}.example.org or call +49 30 {rng.integers(10**6, 10**7)} soon" for i in range(300)]
+    loose = [f"write to q{i} (at) host{i % 9} (dot) org if you can" for i in range(600)]
+    phones = [f"you can call 0049 30 {rng.integers(10**6, 10**7)} at noon" for _ in range(300)]
+    plain = [f"from {rng.integers(1, 28)}.{rng.integers(10, 12)}.20{rng.integers(10, 30)} to 2031-10-{rng.integers(10, 28)}, {i} @ 12.50, years 1998-2004" for i in range(300)]
+    frame = spark.createDataFrame(list(enumerate(usual + loose + phones + plain)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans if not s.strict] for r in personal_data.find_personal_data(frame).collect()}
+    assert sum(found[i] == ["email"] for i in range(300, 900)) >= 540
+    assert sum(found[i] == ["phone"] for i in range(900, 1200)) >= 270
+    assert sum(bool(found[i]) for i in range(1200, 1500)) <= 15
+
+
 def test_boosted_trees_on_held_out_rows():
     rng = np.random.default_rng(4)
     x = rng.random((2000, 3))
