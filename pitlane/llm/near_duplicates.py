@@ -1,7 +1,8 @@
 """Near-duplicate documents: a join on the Jaccard similarity of their word shingles.
 
 MinHash bands propose which texts may be alike, and the groups that they
-connect are compared text by text inside tasks.  A comparison reads the
+connect are compared text by text inside tasks.  A large group is cut into
+blocks, and only blocks with a common band meet.  A comparison reads the
 MinHash values of a pair a few at a time and drops the pair as soon as it is
 unlikely to reach the threshold; what is left is verified on the full shingle
 sets.  Pairs never leave a task: a text carries its number of links and one
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.components import connected_components
 from pitlane.llm.ragged import gather, slices, span_hashes, text_bytes, words
+from pitlane.llm.skew import spread_join
 from pitlane.session import work_dir
 
 SHINGLE = 5
@@ -114,8 +116,32 @@ def _roots(n: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return root
 
 
+def _tiles(members: DataFrame, folder: str, block: int) -> DataFrame:
+    """Place the texts of large groups in blocks of about ``block``, once for every two blocks that share a band.
+
+    Texts go to a block by the most common of their bands, so texts that may be
+    alike tend to share one.  Input columns: node, component, blocks (their number), bands.
+    Returns node, component, block, low and high.
+    """
+    spark = members.sparkSession
+    banded = members.select("node", "component", "blocks", F.explode("bands").alias("band"))
+    common = banded.groupBy("component", "band").agg(F.count("*").alias("n")).where("n > 1")
+    banded.join(common, ["component", "band"]).write.parquet(f"{folder}/large")
+    shared = spark.read.parquet(f"{folder}/large")
+    # A common band's texts are dealt out in parts that are small beside a block, which keeps blocks even.
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("most.n") * 8 / block))
+    placed = shared.groupBy("node", "component", "blocks").agg(F.max(F.struct("n", "band")).alias("most")).select(
+        "node", "component", F.pmod(F.xxhash64("most.band", part), F.col("blocks")).cast("int").alias("block"))
+    meeting = shared.select("node", "component", "band").join(placed, ["node", "component"]).groupBy("component", "band").agg(
+        F.collect_set("block").alias("met")).select("component", "met").distinct()
+    pairs = meeting.select("component", F.explode("met").alias("low"), "met").select(
+        "component", "low", F.explode(F.filter("met", lambda b: b >= F.col("low"))).alias("high")).distinct()
+    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    return placed.join(sides, ["component", "block"]).select("node", "component", "block", "low", "high")
+
+
 def near_duplicate_classes(documents: DataFrame, *, threshold: float = 0.8, tolerance: float = 1e-4, id_column: str = "doc_id",
-                           text_column: str = "text") -> DataFrame:
+                           text_column: str = "text", block: int = BLOCK) -> DataFrame:
     """Join documents whose sets of five-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     A pair at the threshold shares no band with a probability of about 2e-5,
@@ -153,23 +179,21 @@ def near_duplicate_classes(documents: DataFrame, *, threshold: float = 0.8, tole
     rows.mapInArrow(band, f"id {kind}, text_key long, set_key long, bands array<long>").write.parquet(f"{folder}/bands")
     marked = spark.read.parquet(f"{folder}/bands")
     texts = marked.where("set_key is not null").groupBy("set_key").agg(
-        F.min("text_key").alias("text_key"), F.count("*").alias("weight"), F.min("bands").alias("bands"))
+        F.min("text_key").alias("text_key"), F.count("*").alias("weight"), F.min("bands").alias("bands"), F.min("id").alias("id"))
 
     # Texts that share a band belong to one group of candidates.
     banded = texts.select("set_key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_key").alias("b"), F.count("*").alias("n")).where("n > 1")
     groups = connected_components(banded.join(shared, "band").select(F.col("set_key").alias("a"), "b"))
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    member = groups.join(sizes, "component").join(texts.select(F.col("set_key").alias("node"), "text_key", "weight"), "node")
-    # A large group is cut into blocks, and every two blocks meet in a task of their own.
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    tiled = member.withColumn("block", block).withColumn("other", other).select(
-        "node", "text_key", "weight", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    member = groups.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / block).cast("int"))
+    alone = member.where("blocks = 1").select("node", "component", *(F.lit(0).alias(c) for c in ("block", "low", "high")))
+    own = texts.select(F.col("set_key").alias("node"), "text_key", "weight", "bands")
+    large = _tiles(member.where("blocks > 1").join(own, "node"), folder, block)
+    tiled = alone.union(large).join(own.drop("bands"), "node")
     full = rows.where("text is not null").select("text_key", "text").join(tiled.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
     # Small groups share tasks; their number follows the number of texts.
-    tasks = max(1, math.ceil(groups.count() / (4 * BLOCK)))
+    tasks = max(1, math.ceil(groups.count() / (4 * block)))
     task = F.when((F.col("low") == 0) & (F.col("high") == 0), F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.xxhash64("component", "low", "high"))
     compared = tiled.join(full, "text_key").withColumn("task", task)
 
@@ -192,11 +216,12 @@ def near_duplicate_classes(documents: DataFrame, *, threshold: float = 0.8, tole
     found = spark.read.parquet(f"{folder}/links")
     classes = connected_components(found.select("a", "b"))
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
-    placed = texts.select("set_key", "weight").join(links.withColumnRenamed("a", "set_key"), "set_key", "left").join(
+    placed = texts.select("set_key", "weight", "id").join(links.withColumnRenamed("a", "set_key"), "set_key", "left").join(
         classes.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "set_key", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "set_key").alias("class"))
-    joined = marked.select("id", "set_key").join(placed, "set_key", "left")
-    names = joined.where("class is not null").groupBy("class").agg(F.min("id").alias("class_id"))
-    return joined.join(names, "class", "left").select(
-        F.col("id").alias(id_column), F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        "set_key", "id", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "set_key").alias("class"))
+    # A class may hold a large share of all texts, and a text a large share of all documents.
+    names = placed.groupBy("class").agg(F.min("id").alias("class_id"))
+    named = spread_join(placed.drop("id"), names, ["class"], "set_key").drop("class")
+    return spread_join(marked.select("id", "set_key"), named, ["set_key"], "id").select(
+        F.col("id").alias(id_column), F.when(F.col("set_key").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))

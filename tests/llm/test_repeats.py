@@ -119,6 +119,22 @@ def test_near_duplicates(documents):
         want.append((key, min((rows[j][0] for j in group if rows[j][0] is not None), default=None), len(alike[i])))
     assert max(w[2] for w in want) > 1
     same(near_duplicate_classes(documents).collect(), want)
+    # Blocks of two cut even small groups apart.
+    same(near_duplicate_classes(documents, block=2).collect(), want)
+
+
+def test_large_groups_meet_block_by_block(spark):
+    # Each text differs from the next in one word, so that only neighbours are alike.
+    rng = np.random.default_rng(8)
+    words, rows = [f"w{i}" for i in range(120)], []
+    for i in range(150):
+        rows.append((i, " ".join(words)))
+        words[int(rng.integers(0, 120))] = f"n{i}"
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(116)} for _, t in rows]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    found = {r.doc_id: r for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), block=8).collect()}
+    assert [found[i].n_links for i in range(150)] == links
+    assert {r.class_id for r in found.values()} == {0}
 
 
 def test_contamination(documents, spark):
