@@ -81,13 +81,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, window: in
 
     text = documents[text_column].cast("string")
     key = [F.xxhash64(text).alias("key1"), F.xxhash64(F.lit(1), text).alias("key2")]
-    texts = documents.select(*key, text.alias("text")).where("text is not null")
+    texts = documents.select(documents[id_column].alias("id"), *key, text.alias("text")).where("text is not null")
     marks = _let(_words(F.col("text")), lambda w: F.array_distinct(F.concat(
         _fingerprints(w, window, gram), *(_spans(w, n, _hash_of(w, n)) for n in short))))
     shared = texts.select("key1", "key2", F.explode(marks).alias("fingerprint")).join(
         passages.select("fingerprint").distinct(), "fingerprint").groupBy("key1", "key2").agg(F.collect_set("fingerprint").alias("shared"))
     # Only texts with a shared fingerprint are compared, one copy of each.
-    suspects = texts.join(shared, ["key1", "key2"]).groupBy("key1", "key2").agg(F.max("text").alias("text"), F.max("shared").alias("shared"))
+    suspects = spread_join(texts, shared, ["key1", "key2"], "id").where("shared is not null").groupBy("key1", "key2").agg(F.max("text").alias("text"), F.max("shared").alias("shared"))
     candidates = _let(_words(F.col("text")), lambda w: F.transform(
         F.filter(_windows(w, window, gram, short), lambda x: F.array_contains(F.col("shared"), x["fingerprint"])),
         lambda x: F.struct(x["start"].alias("start"), x["size"].alias("size"), F.array_join(F.slice(w, x["start"], x["size"]), " ").alias("passage"))))
