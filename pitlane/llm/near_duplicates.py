@@ -191,7 +191,8 @@ def near_duplicate_classes(documents: DataFrame, *, threshold: float = 0.8, tole
     own = texts.select(F.col("set_key").alias("node"), "text_key", "weight", "bands")
     large = _tiles(member.where("blocks > 1").join(own, "node"), folder, block)
     tiled = alone.union(large).join(own.drop("bands"), "node")
-    full = rows.where("text is not null").select("text_key", "text").join(tiled.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    # Copies are merged before they are shuffled.
+    full = rows.where("text is not null").select("text_key", "text").dropDuplicates(["text_key"]).join(tiled.select("text_key").distinct(), "text_key")
     # Small groups share tasks; their number follows the number of texts.
     tasks = max(1, math.ceil(groups.count() / (4 * block)))
     task = F.when((F.col("low") == 0) & (F.col("high") == 0), F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.xxhash64("component", "low", "high"))
