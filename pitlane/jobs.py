@@ -144,6 +144,10 @@ def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return racing.pit_stop_summary(processed(spark, tables_dir, "pit_stops"))
 
 
+def pit_stop_undercuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return racing.pit_stop_undercuts(*_p(spark, tables_dir, "lap_times", "pit_stops"))
+
+
 def pit_crew_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return racing.pit_crew_performance(*_p(spark, tables_dir, "pit_stops", "results", "races"))
 
@@ -320,6 +324,10 @@ def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.teammate_head_to_head(*_p(spark, tables_dir, "results", "races"))
 
 
+def driver_and_car_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.driver_and_car_strength(*_p(spark, tables_dir, "results", "races"), work_dir(spark))
+
+
 def driver_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.driver_elo_ratings(*_p(spark, tables_dir, "results", "races"), work_dir(spark))
 

@@ -1,13 +1,14 @@
 """Driver graphs and ratings: PageRank of finishing order, teammate components,
-head-to-head records and Elo ratings."""
+head-to-head records, Elo ratings and strengths of drivers and cars."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.graph import connected_components, finish_order_pagerank
 from pitlane.operators.rating import elo_ratings
+from pitlane.operators.strengths import two_way_strengths
 
 
 def placings(results: DataFrame) -> DataFrame:
@@ -73,3 +74,38 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, work_dir: str) -> D
     season = races.where(F.col("race_year").isNotNull()).select("race_id", "race_year", "round")
     rows = placings(results).withColumnRenamed("position_order", "po").join(season, "race_id")
     return elo_ratings(rows, work_dir)
+
+
+def driver_and_car_strength(results: DataFrame, races: DataFrame, work_dir: str) -> DataFrame:
+    """What part of the results is the driver's and what part the car's, over all seasons.
+
+    An entry's share is the part of its rivals in the race that it beat, ties
+    counting half; 0.5 is an average driver or car.  A car is one team in one
+    season.  Both strengths are fitted together, so a driver is measured
+    against what others reached in the same cars.
+    """
+    season = races.where(F.col("race_year").isNotNull()).select("race_id", "race_year")
+    entries = (
+        results.where(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull()
+                      & F.col("position_order").isNotNull())
+        .groupBy("race_id", "driver_id")
+        .agg(F.min_by(F.struct("constructor_id", "position_order"), "result_id").alias("e"))
+        .select("race_id", "driver_id", "e.*")
+        .join(season, "race_id")
+    )
+    race = Window.partitionBy("race_id")
+    behind = F.rank().over(race.orderBy(F.col("position_order").desc())) - 1
+    level = F.count(F.lit(1)).over(Window.partitionBy("race_id", "position_order")) - 1
+    shares = (
+        entries.withColumn("rivals", F.count(F.lit(1)).over(race) - 1)
+        .withColumn("share", (behind + level / 2) / F.nullif("rivals", F.lit(0)))
+        .where("rivals > 0")
+        .select(F.col("driver_id").alias("a"), F.struct("constructor_id", "race_year").alias("b"), "share")
+    )
+    drivers, cars = two_way_strengths(shares, work_dir)
+    measures = ("entries", "mean_share", "strength")
+    return drivers.select(
+        F.lit("driver").alias("kind"), F.col("a").alias("id"), F.lit(None).cast("int").alias("race_year"), *measures,
+    ).unionByName(cars.select(
+        F.lit("car").alias("kind"), F.col("b.constructor_id").alias("id"), F.col("b.race_year").alias("race_year"), *measures,
+    ))

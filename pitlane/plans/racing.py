@@ -217,6 +217,43 @@ def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def pit_stop_undercuts(lap_times: DataFrame, pit_stops: DataFrame, within: int = 5) -> DataFrame:
+    """Attempts to overtake the car directly ahead by stopping up to ``within`` laps before it.
+
+    An attempt is judged one lap after the rival's stop; ``succeeded`` is NULL
+    if either car has no position there.  Laps and stops form one sequence per
+    car, whose window gives every lap the next stop and the positions that may
+    decide about it, so that the two cars meet in a single join.
+    """
+    laps = lap_times.where("driver_id IS NOT NULL AND lap IS NOT NULL").select(
+        "race_id", "driver_id", "lap", "position", F.lit(False).alias("stopped"))
+    stops = pit_stops.where("driver_id IS NOT NULL AND lap IS NOT NULL").select(
+        "race_id", "driver_id", "lap", F.lit(None).cast("int").alias("position"), F.lit(True).alias("stopped"))
+    ahead = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    placed = (
+        laps.unionByName(stops)
+        .withColumn("next_stop", F.min(F.when(F.col("stopped"), F.col("lap"))).over(ahead.rangeBetween(1, 1 + within)))
+        .withColumn("later", F.collect_list(F.when(F.col("position").isNotNull(), F.struct("lap", "position")))
+                    .over(ahead.rangeBetween(3, 2 + within)))
+        .where("position IS NOT NULL AND next_stop IS NOT NULL")
+    )
+    early = placed.where("next_stop = lap + 1").alias("a")
+    rivals = placed.where("next_stop > lap + 1").alias("b")
+
+    def position_after(car: str):
+        return F.get(F.filter(f"{car}.later", lambda x: x["lap"] == F.col("b.next_stop") + 1), F.lit(0))["position"]
+
+    return early.join(
+        rivals,
+        (F.col("a.race_id") == F.col("b.race_id")) & (F.col("a.lap") == F.col("b.lap"))
+        & (F.col("a.position") - 1 == F.col("b.position")),
+    ).select(
+        "a.race_id", "a.driver_id", F.col("a.next_stop").alias("stop_lap"),
+        F.col("b.driver_id").alias("rival_driver_id"), F.col("b.next_stop").alias("rival_stop_lap"),
+        (position_after("a") < position_after("b")).alias("succeeded"),
+    )
+
+
 def top_lap_times_per_circuit(lap_times: DataFrame, races: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` fastest laps ever at each circuit.
 

@@ -367,3 +367,25 @@ LEFT JOIN timed t ON p.race_id = t.race_id AND p.driver_id = t.driver_id
 LEFT JOIN missing m ON p.race_id = m.race_id AND p.driver_id = m.driver_id
 WHERE coalesce(m.missing_laps, 0) > 0 OR coalesce(t.extra_laps, 0) > 0
 """
+
+PIT_STOP_UNDERCUTS_SQL = WITH_PROCESSED + """,
+pits AS (SELECT DISTINCT race_id, driver_id, lap FROM p_pit_stops WHERE lap IS NOT NULL),
+attempts AS (
+  SELECT s.race_id, s.driver_id, s.lap AS stop_lap, r.driver_id AS rival_driver_id,
+         (SELECT min(p.lap) FROM pits p WHERE p.race_id = s.race_id AND p.driver_id = r.driver_id
+          AND p.lap BETWEEN s.lap + 1 AND s.lap + 5) AS rival_stop_lap
+  FROM pits s
+  JOIN p_lap_times o ON o.race_id = s.race_id AND o.driver_id = s.driver_id AND o.lap = s.lap - 1
+  JOIN p_lap_times r ON r.race_id = s.race_id AND r.lap = s.lap - 1 AND r.position = o.position - 1
+  WHERE NOT EXISTS (SELECT 1 FROM pits p WHERE p.race_id = s.race_id AND p.driver_id = r.driver_id
+                    AND p.lap = s.lap)
+)
+SELECT t.race_id, t.driver_id, t.stop_lap, t.rival_driver_id, t.rival_stop_lap,
+       a.position < b.position AS succeeded
+FROM attempts t
+LEFT JOIN p_lap_times a ON a.race_id = t.race_id AND a.driver_id = t.driver_id
+                       AND a.lap = t.rival_stop_lap + 1
+LEFT JOIN p_lap_times b ON b.race_id = t.race_id AND b.driver_id = t.rival_driver_id
+                       AND b.lap = t.rival_stop_lap + 1
+WHERE t.rival_stop_lap IS NOT NULL
+"""
