@@ -7,11 +7,14 @@ managed table, whose files would go with its name, is refused.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitlane.feeds import FEEDS, FeedSpec
+from pitlane.sinks.writers import write_overwrite
 
 RAW_DATABASE = "f1_raw"
 PROCESSED_DATABASE = "f1_processed"
@@ -95,6 +98,30 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
     return True
 
 
+def overwrite_by_name(df: DataFrame, name: str, root: str, partition_by: str | None = None) -> str:
+    """Replace what ``name`` shows, schema included, so that readers find the old or the new table whole.
+
+    The rows go to a new folder under ``root``; only when all are written does
+    the name, a view, lead there in one step.  A stopped overwrite therefore
+    leaves the old table in use, and ``df`` may read the very table that it
+    replaces.  Earlier folders stay for jobs that still read them.  An external
+    table of that name is forgotten first, and a managed one refused.
+
+    Returns:
+        The new folder.
+    """
+    spark = df.sparkSession
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table and would lose its files")
+    path = f"{root.rstrip('/')}/{name.rpartition('.')[2]}-{uuid.uuid4().hex}"
+    write_overwrite(df, path, partition_by)
+    if kind != "VIEW":
+        drop_name(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return path
+
+
 def save_managed_table(df: DataFrame, name: str, partition_by: str | None = None) -> None:
     """Create or replace a managed Parquet table (data under the database location)."""
     writer = df.write.mode("overwrite").format("parquet")
