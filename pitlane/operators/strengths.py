@@ -14,7 +14,8 @@ def two_way_strengths(shares: DataFrame, work_dir: str, tolerance: float = 1e-9)
     ``shares`` has columns a, b and share.  Entries of one pair (a, b) are
     added up first.  The strengths of a follow from those of b, so only the
     latter are solved for, by conjugate gradients: a step is two joins of the
-    pairs with one row per thing, and only sums reach the driver.  It stops
+    pairs with one row per thing.  They are merge joins, since a broadcast would
+    send all things through the driver in every step; only sums get there.  It stops
     when no strength of b can be off by more than ``tolerance``: the system has
     no eigenvalue below 1, so the error is at most the length of the residual.
 
@@ -32,11 +33,11 @@ def two_way_strengths(shares: DataFrame, work_dir: str, tolerance: float = 1e-9)
 
     def explained(values: DataFrame) -> DataFrame:
         """For every b, what strengths of a take over from ``values`` (a, x)."""
-        return pairs.join(values, "a").groupBy("b").agg(F.sum(F.col("n") * F.col("x")).alias("taken"))
+        return pairs.join(values.hint("merge"), "a").groupBy("b").agg(F.sum(F.col("n") * F.col("x")).alias("taken"))
 
     first = of_a.select("a", ((F.col("won") - F.col("entries") / 2) / (F.col("entries") + 1)).alias("x"))
     # x: strength - 0.5, r: residual, p: direction.
-    state = totals("b").join(explained(first), "b").select(
+    state = totals("b").join(explained(first).hint("merge"), "b").select(
         "b", "entries", "won", F.lit(0.0).alias("x"), (F.col("won") - F.col("entries") / 2 - F.col("taken")).alias("r"),
     ).withColumn("p", F.col("r") / (F.col("entries") + 1))
     state = tables.write("b", state)
@@ -48,9 +49,9 @@ def two_way_strengths(shares: DataFrame, work_dir: str, tolerance: float = 1e-9)
     scaled = r * r / (F.col("entries") + 1)
     error, rz = sums(state, r * r, scaled)
     while error > tolerance**2:
-        through_a = pairs.join(state.select("b", "p"), "b").groupBy("a").agg(F.sum(F.col("n") * p).alias("np")) \
-            .join(of_a, "a").select("a", (F.col("np") / (F.col("entries") + 1)).alias("x"))
-        moved = tables.write("moved", state.join(explained(through_a), "b").withColumn(
+        through_a = pairs.join(state.select("b", "p").hint("merge"), "b").groupBy("a").agg(F.sum(F.col("n") * p).alias("np")) \
+            .join(of_a.hint("merge"), "a").select("a", (F.col("np") / (F.col("entries") + 1)).alias("x"))
+        moved = tables.write("moved", state.join(explained(through_a).hint("merge"), "b").withColumn(
             "q", (F.col("entries") + 1) * p - F.col("taken")).drop("taken"))
         step = rz / sums(moved, p * q)[0]
         stepped = moved.withColumn("x", F.col("x") + step * p).withColumn("r", r - step * q).drop("q")
@@ -59,9 +60,9 @@ def two_way_strengths(shares: DataFrame, work_dir: str, tolerance: float = 1e-9)
         rz = new_rz
 
     share = F.col("won") / F.col("entries")
-    left = pairs.join(state.select("b", "x"), "b").groupBy("a").agg(F.sum(F.col("n") * F.col("x")).alias("taken"))
+    left = pairs.join(state.select("b", "x").hint("merge"), "b").groupBy("a").agg(F.sum(F.col("n") * F.col("x")).alias("taken"))
     return (
-        of_a.join(left, "a").select("a", "entries", share.alias("mean_share"), (
+        of_a.join(left.hint("merge"), "a").select("a", "entries", share.alias("mean_share"), (
             0.5 + (F.col("won") - F.col("entries") / 2 - F.col("taken")) / (F.col("entries") + 1)).alias("strength")),
         state.select("b", "entries", share.alias("mean_share"), (0.5 + F.col("x")).alias("strength")),
     )

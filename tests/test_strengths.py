@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from pitlane.operators.strengths import two_way_strengths
 from pitlane.plans.graphs import driver_and_car_strength
 
 RESULTS = "result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, position_order INT"
@@ -73,3 +74,10 @@ def test_reversed_races_mirror_the_strengths(spark, scratch):
 
 def test_no_results(spark, scratch):
     assert _fitted(spark, scratch, [], []) == {}
+
+
+def test_strengths_are_joined_without_broadcasts(spark, scratch):
+    shares = spark.createDataFrame([(1, 1, 1.0), (2, 1, 0.0), (1, 2, 0.5), (2, 2, 0.5)], "a INT, b INT, share DOUBLE")
+    of_a, _ = two_way_strengths(shares, scratch)
+    assert of_a.count() == 2
+    assert "Broadcast" not in of_a._jdf.queryExecution().executedPlan().toString()
