@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pitlane.feeds import FEEDS, FeedSpec, feed
 from pitlane.functions.scalars import nulls_last_order
 from pitlane.operators.drops import (
+    by_race,
     drop_rows,
     latest_per_key,
     rejected_drop_dates,
@@ -62,10 +63,14 @@ from pitlane.sources.catalog import (
     ensure_database,
     register_table,
 )
-from pitlane.sources.files import delete_path, path_exists
+from pitlane.sources.files import delete_path, path_exists, stored_bytes
 from pitlane.sources.readers import list_drops, list_files, read_drops
 
 
+# How many times as large the feeds' text is as the same rows in Parquet.
+TEXT_TO_PARQUET = 5
+
+
 @dataclass
 class Store:
     """Paths of one deployment's processed, presentation and bookkeeping data."""
@@ -168,7 +173,7 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
         raw.where(F.col("file_date").isin(pending)).write.mode("overwrite").parquet(
             f"{staging}/raw")
         raw = spark.read.parquet(f"{staging}/raw")
-        rows = drop_rows(raw, spec)
+        rows = drop_rows(by_race(raw, spec, stored_bytes(spark, f"{staging}/raw")), spec)
         rejected = rejected_drop_dates(rows, spec)
         report.rejected = rejected
         _write_quarantine(set_aside_rows(raw, spec, rejected), store.quarantine(spec.name))
@@ -313,7 +318,8 @@ def accepted_drop_rows(spark: SparkSession, raw_root: str, spec: FeedSpec, file_
     raw = read_drops(spark, spec, raw_root, file_dates)
     if raw is None:
         return None
-    rows = drop_rows(raw, spec)
+    text = list_files(spark, spec, raw_root, file_dates).agg(F.sum("length")).first()[0] or 0
+    rows = drop_rows(by_race(raw, spec, text // TEXT_TO_PARQUET), spec)
     rejected = rejected_drop_dates(rows, spec)
     return rows.where(~F.col("file_date").isin(rejected)) if rejected else rows
 
