@@ -1,7 +1,10 @@
 """Rows of large feeds are brought together by race once, and reduced to the same rows."""
 
 from pitlane.feeds import feed
+from pitlane.operators import drops
 from pitlane.operators.drops import by_race, drop_rows, latest_per_key, rejected_drop_dates
+from pitlane.plans import ingest
+from pitlane.sources.readers import read_drops
 
 
 def _plan(df):
@@ -20,3 +23,35 @@ def test_large_feed_is_shuffled_once_and_not_reduced_before(spark):
     plan = _plan(found.groupBy("raceId", "driverId").count())
     assert plan.count("Exchange") == 1
     assert plan.index("Aggregate") < plan.index("Exchange") and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def _lap_drops(folder, laps_by_date):
+    for date, laps in laps_by_date.items():
+        (folder / date / "lap_times").mkdir(parents=True)
+        (folder / date / "lap_times" / "laps.csv").write_text("".join(f"{lap}\n" for lap in laps))
+
+
+def test_loads_of_large_feeds_shuffle_rows_once_and_store_the_same_table(spark, tmp_path, monkeypatch):
+    _lap_drops(tmp_path / "raw", {
+        "2021-03-07": [f"{race},{driver},1,{driver},1:30.0,90000" for race in (1, 2, 5) for driver in (1, 2)] + [",1,1,1,1:30.0,90000"],
+        "2021-03-14": ["1,1,1,2,1:31.0,91000", "5,3,1,3,1:32.0,92000"],
+        "2021-03-21": ["1,1,1,2,1:33.0,93000", "1,1,1,3,1:34.0,94000"],
+        "2021-03-28": ["2,1,1,1,1:29.0,89000", "9,1,1,1,1:28.0,88000"],
+    })
+    raw, found = str(tmp_path / "raw"), {}
+    for kind, piece_bytes in (("small", 1 << 30), ("large", 1)):
+        monkeypatch.setattr(drops, "PIECE_BYTES", piece_bytes)
+        store = ingest.Store(str(tmp_path / kind), race_bucket_width=2)
+        reports = [ingest.ingest_drops(spark, "lap_times", raw, store, "t", dates, register=False)
+                   for dates in (["2021-03-07", "2021-03-14", "2021-03-21"], ["2021-03-28"])]
+        full = ingest.Store(str(tmp_path / f"{kind}-full"), race_bucket_width=2)
+        ingest.full_load(spark, raw, full, "t")
+        tables = [ingest.processed_table(spark, s, "lap_times").drop("ingestion_date").collect() for s in (store, full)]
+        found[kind] = [sorted(map(str, t)) for t in tables], [(r.rejected, r.counts) for r in reports]
+    assert found["small"] == found["large"]
+    assert len(found["large"][0][0]) == 8 and found["large"][1][0][0] == ["2021-03-21"]
+
+    spec = feed("lap_times")
+    rows, together = ingest.stage_rows(read_drops(spark, spec, raw, ["2021-03-07"]), spec, 100, str(tmp_path / "staged"), 2)
+    assert together and "Exchange" not in _plan(latest_per_key(drop_rows(rows, spec), spec))
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("staged_")]
