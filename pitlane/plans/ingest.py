@@ -65,7 +65,7 @@ from pitlane.sources.catalog import (
     register_table,
 )
 from pitlane.sources.files import delete_path, path_exists
-from pitlane.sources.readers import list_drops, list_files, read_drops
+from pitlane.sources.readers import list_drops, list_files, read_drops, small_scan_tasks
 
 
 # How many times as large the feeds' text is as the same rows in Parquet; compressed text is about as small.
@@ -132,13 +132,14 @@ def stage_rows(raw: DataFrame, spec: FeedSpec, size: int, path: str, race_bucket
         The stored rows, and whether those of each storage bucket lie together.
     """
     spark = raw.sparkSession
-    pieces = race_pieces(spark, spec, size)
+    pieces = race_pieces(spark, spec, size, steps=4)
     if not pieces:
         raw.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path), False
     name = f"staged_{uuid.uuid4().hex}"
     bucketed = raw.withColumn(RACE_BUCKET, F.floor(F.col("raceId") / F.lit(race_bucket_width)).cast("bigint"))
-    bucketed.repartition(pieces, RACE_BUCKET).write.bucketBy(pieces, RACE_BUCKET).option("path", path).saveAsTable(name)
+    with small_scan_tasks(spark):
+        bucketed.repartition(pieces, RACE_BUCKET).write.bucketBy(pieces, RACE_BUCKET).option("path", path).saveAsTable(name)
     rows = spark.table(name)
     # Only the name goes; the files stay until the load is done.
     spark.sql(f"DROP TABLE {name}")
@@ -215,10 +216,12 @@ def apply_drops(spark: SparkSession, feed_name: str, raw: DataFrame, store: Stor
         report.counts = count_outcomes(rows, stored, spec)
         net = latest_per_key(rows, spec)
         if any(outdated for *_, outdated in report.counts.values()):
+            # A large join deals the rows out anew.
+            together = False
             same_key = [net[k] == stored[k] for k in spec.key]
             net = net.join(stored, [*same_key, stored["stored_date"] > net["file_date"]], "left_anti")
         batch = to_processed(net, spec, data_source)
-        if part:
+        if part and not together:
             batch = with_race_bucket(batch, store.race_bucket_width)
         report.merge = merge_into(spark, batch, store.processed(spec.name),
                                   list(spec.processed_key), partition_by=part, gathered=together)

@@ -1,10 +1,13 @@
 """Rows of large feeds are brought together by race once, and reduced to the same rows."""
 
+from pyspark.sql import functions as F
+
 from pitlane.feeds import feed
 from pitlane.operators import drops
-from pitlane.operators.drops import by_race, drop_rows, latest_per_key, rejected_drop_dates
+from pitlane.operators.drops import by_race, drop_rows, latest_per_key, rejected_drop_dates, to_processed
 from pitlane.plans import ingest
-from pitlane.sources.readers import read_drops
+from pitlane.sinks.writers import RACE_BUCKET
+from pitlane.sources.readers import list_drops, read_drops, small_scan_tasks
 
 
 def _plan(df):
@@ -55,3 +58,28 @@ def test_loads_of_large_feeds_shuffle_rows_once_and_store_the_same_table(spark,
     rows, together = ingest.stage_rows(read_drops(spark, spec, raw, ["2021-03-07"]), spec, 100, str(tmp_path / "staged"), 2)
     assert together and "Exchange" not in _plan(latest_per_key(drop_rows(rows, spec), spec))
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("staged_")]
+
+
+def test_keys_of_a_dealt_feed_are_checked_without_a_shuffle(spark, tmp_path):
+    _lap_drops(tmp_path / "raw", {"2021-03-07": [f"{race},1,1,1,1:30.0,90000" for race in (1, 2, 5)]})
+    spec = feed("lap_times")
+    rows, _ = ingest.stage_rows(read_drops(spark, spec, str(tmp_path / "raw"), ["2021-03-07"]), spec, 32 << 20, str(tmp_path / "staged"), 2)
+    batch = to_processed(latest_per_key(drop_rows(rows, spec), spec), spec, "t")
+    per_key = batch.groupBy(RACE_BUCKET, *spec.processed_key).count()
+    assert per_key.count() == 3 and "Exchange" not in _plan(per_key)
+
+
+def test_files_of_a_large_drop_are_shared_by_tasks(spark, tmp_path):
+    _lap_drops(tmp_path, {f"2021-{month:02}-{day:02}": ["1,1,1,1,1:30.0,90000"] for month in (4, 5) for day in range(1, 31)})
+    _lap_drops(tmp_path, {"2021-03-07": []})
+    for n in range(4):
+        (tmp_path / "2021-03-07" / "lap_times" / f"{n}.csv").write_text("1,1,1,1,1:30.0,90000\n" * 1000)
+    raw = read_drops(spark, feed("lap_times"), str(tmp_path), list_drops(spark, str(tmp_path)))
+
+    def tasks():
+        return raw.select("file_date", F.spark_partition_id().alias("task")).where("file_date = '2021-03-07'").distinct().count()
+
+    before = tasks()
+    with small_scan_tasks(spark, 30_000):
+        assert tasks() == 4 > before
+    assert tasks() == before
