@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pitlane.feeds import feed
 from pitlane.operators import drops
 from pitlane.operators.drops import by_race, drop_rows, latest_per_key, rejected_drop_dates, to_processed
-from pitlane.plans import ingest
+from pitlane.plans import ingest, marts
 from pitlane.sinks import writers
 from pitlane.sinks.writers import RACE_BUCKET
 from pitlane.sources.readers import list_drops, read_drops, small_scan_tasks
@@ -95,3 +95,33 @@ def test_rewriting_a_partition_leaves_the_rows_that_stay_where_they_are(spark, t
     rows = {r.id: r.file_date for r in spark.read.parquet(path).collect()}
     assert rows == {n: "new" if n == 3 else "old" for n in range(20) if n != 5}
     assert gathered == [False]
+
+
+def test_merging_into_race_buckets_shuffles_the_stored_rows_once(spark, tmp_path, monkeypatch):
+    path, gathered, write = str(tmp_path / "t"), [], writers.write_partitions
+    monkeypatch.setattr(writers, "write_partitions", lambda df, to, by, gather=True: (gathered.append(gather), write(df, to, by, gather)))
+
+    def rows(ids, value):
+        return writers.with_race_bucket(spark.createDataFrame([(i, value) for i in ids], "race_id LONG, value STRING"), 4)
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for ids, value in ((range(12), "old"), ((1, 5, 13), "new")):
+            writers.merge_into(spark, rows(ids, value), path, ["race_id"], writers.RACE_BUCKET)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.race_id: r.value for r in spark.read.parquet(path).collect()} == {i: "new" if i in (1, 5, 13) else "old" for i in range(14) if i != 12}
+    assert spark.read.parquet(path).count() == 13 and gathered == [False]
+
+
+def test_results_joined_with_large_tables_are_picked_where_they_lie(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        names = ("results", "races", "circuits", "drivers", "constructors")
+        tables = [spark.createDataFrame(ingest.empty_processed(spark, n).rdd, ingest.empty_processed(spark, n).schema) for n in names]
+        plan = _plan(marts.race_results(*tables))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan[:plan.index("SortMergeJoin")]
